@@ -48,15 +48,26 @@ def hash_bucket(key: str | Column, salt: str, seed: int, modulus: int) -> Column
 
 
 def round_significant(column: str | Column, digits: int = 6) -> Column:
-    """Round a double to ``digits`` significant digits; -0.0 becomes 0.0.
+    """Round a double to ``digits`` significant digits by plain IEEE arithmetic.
 
-    Formatting through ``%.Ne`` rounds the exact binary value to decimal, so
-    two engines that agree to well under the last kept digit print the same
-    text and parse back to the same double.
+    With ``e = floor(log10 |x|)`` and ``m = digits - 1 - e`` the result is
+    ``floor(x * 10^m + 0.5) / 10^m``, every step an exactly rounded double
+    operation, so any engine that evaluates the same steps gets the same
+    bits, ties included. Magnitudes below 1e-15 (far kernel tails, cancellation noise)
+    become 0.0, as does -0.0; NULL, NaN and infinities pass through.
     """
     c = F.col(column) if isinstance(column, str) else column
-    text = F.format_string(f"%.{digits - 1}e", c)
-    return F.when(c.isNull(), F.lit(None).cast("double")).otherwise(text.cast("double") + F.lit(0.0))
+    e = F.floor(F.log10(F.abs(c)))
+    m = F.lit(digits - 1) - e
+    up = F.floor(c * F.pow(F.lit(10.0), m) + F.lit(0.5)) / F.pow(F.lit(10.0), m)
+    down = F.floor(c / F.pow(F.lit(10.0), -m) + F.lit(0.5)) * F.pow(F.lit(10.0), -m)
+    return (
+        F.when(c.isNull() | F.isnan(c) | (F.abs(c) == F.lit(float("inf"))), c)
+        .when(F.abs(c) < F.lit(1e-15), F.lit(0.0))
+        .when(m >= 0, up)
+        .otherwise(down)
+        .cast("double")
+    )
 
 
 def stack_columns(

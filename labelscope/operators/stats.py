@@ -11,7 +11,6 @@ NaN is treated as missing throughout (see ``nan_to_null``).
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -86,20 +85,44 @@ def corr_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 
     Each pair uses the rows where both values are present (pairwise
     complete), so one missing cell does not discard a whole row. Undefined
-    correlations are NULL. One aggregate computes all pairs.
+    correlations are NULL.
+
+    Plan: every row becomes one row per unordered pair of its values (a fixed
+    ``k(k+1)/2`` fan-out for ``k`` columns, generated and consumed inside one
+    code-generated stage), then a single ``groupBy(pair)`` with three stable
+    moment aggregates. Partial aggregation leaves one row per pair and task
+    before the shuffle, so the shuffle is independent of the row count and
+    the plan stays small however many columns there are.
     """
     cols = list(cols)
-    values = _clean(df, cols)
-    aggs = [_self_r(c).alias(f"{c}|{c}") for c in cols]
-    aggs += [_pair_r(a, b).alias(f"{a}|{b}") for a, b in combinations(cols, 2)]
-    wide = values.agg(*aggs)
-    index = {c: i for i, c in enumerate(cols)}
-
-    def cell(a: str, b: str) -> str:
-        return f"`{a}|{b}`" if index[a] <= index[b] else f"`{b}|{a}`"
-
-    rows = [F.struct(F.lit(a).alias("feature_a"), F.lit(b).alias("feature_b"), F.col(cell(a, b)).alias("r")) for a in cols for b in cols]
-    return wide.select(F.inline(F.array(*rows)))
+    names = F.array(*[F.lit(c) for c in cols])
+    values = df.select(F.array(*[nan_to_null(F.col(c).cast("double")) for c in cols]).alias("v"))
+    first = values.select("v", F.posexplode("v").alias("i", "x"))
+    upper = F.slice("v", F.col("i") + 1, F.lit(len(cols)) - F.col("i"))
+    pairs = first.select("i", "x", F.posexplode(upper).alias("d", "y")).withColumn("j", F.col("i") + F.col("d"))
+    x_given_y = F.when(F.col("y").isNotNull(), F.col("x"))
+    y_given_x = F.when(F.col("x").isNotNull(), F.col("y"))
+    per_pair = pairs.groupBy("i", "j").agg(
+        F.covar_samp("x", "y").alias("cov"),
+        F.stddev_samp(x_given_y).alias("sx"),
+        F.stddev_samp(y_given_x).alias("sy"),
+    )
+    r = F.when(
+        F.col("i") == F.col("j"),
+        F.when(F.col("sx") > 0, F.lit(1.0)),
+    ).otherwise(F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.try_divide(F.col("cov"), F.col("sx") * F.col("sy")))))
+    a = F.element_at(names, F.col("i") + 1)
+    b = F.element_at(names, F.col("j") + 1)
+    both_orders = F.when(
+        F.col("i") == F.col("j"),
+        F.array(F.struct(a.alias("feature_a"), b.alias("feature_b"), r.cast("double").alias("r"))),
+    ).otherwise(
+        F.array(
+            F.struct(a.alias("feature_a"), b.alias("feature_b"), r.cast("double").alias("r")),
+            F.struct(b.alias("feature_a"), a.alias("feature_b"), r.cast("double").alias("r")),
+        )
+    )
+    return per_pair.select(F.inline(both_orders))
 
 
 def target_corr_rank(df: DataFrame, features: Sequence[str], target: str) -> DataFrame:

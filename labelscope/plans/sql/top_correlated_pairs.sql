@@ -21,5 +21,5 @@ valid AS (
   WHERE n >= 2 AND sa > 0 AND sb > 0 AND NOT isnan(r)
 ),
 ranked AS (SELECT row_number() OVER (ORDER BY abs(r) DESC, feature_a, feature_b) AS rank, * FROM valid)
-SELECT rank::INTEGER AS rank, feature_a, feature_b, CAST(printf('%.5e', r) AS DOUBLE) + 0.0 AS r
+SELECT rank::INTEGER AS rank, feature_a, feature_b, list_transform([r], lambda x: CASE WHEN x IS NULL OR isnan(x) OR isinf(x) THEN x WHEN abs(x) < 1e-15 THEN 0.0 WHEN floor(log10(abs(x))) <= 5 THEN floor(x * pow(10, 5 - floor(log10(abs(x)))) + 0.5) / pow(10, 5 - floor(log10(abs(x)))) ELSE floor(x / pow(10, floor(log10(abs(x))) - 5) + 0.5) * pow(10, floor(log10(abs(x))) - 5) END)[1] AS r
 FROM ranked WHERE rank <= 10
