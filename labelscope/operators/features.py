@@ -135,3 +135,106 @@ def assemble_vector(df: DataFrame, features: Sequence[str], out: str = "features
     from pyspark.ml.feature import VectorAssembler
 
     return VectorAssembler(inputCols=list(features), outputCol=out, handleInvalid="error").transform(df)
+
+
+def standardize(df: DataFrame, vector: str, out: str = "scaled_features"):
+    """Fit and apply a ``StandardScaler``: subtract the mean, divide by the
+    sample standard deviation; a constant feature becomes 0."""
+    from pyspark.ml.feature import StandardScaler
+
+    scaler = StandardScaler(inputCol=vector, outputCol=out, withMean=True, withStd=True)
+    return scaler.fit(df).transform(df)
+
+
+def component_signs(pc_matrix) -> list[float]:
+    """+1 or -1 per component so that its largest-magnitude loading is positive.
+
+    Eigenvector signs are arbitrary; fixing them makes projections repeatable.
+    """
+    loadings = pc_matrix.toArray()
+    signs = []
+    for j in range(loadings.shape[1]):
+        column = loadings[:, j]
+        signs.append(1.0 if column[abs(column).argmax()] >= 0 else -1.0)
+    return signs
+
+
+class FeaturePreparation:
+    """Fitted preparation: assemble, standardise and project onto ``k`` principal components.
+
+    Fitted on training rows only (``fit``) and then applied unchanged to any
+    rows, training, held-out or arriving later (``transform``), so the test
+    set never influences the scale or the basis. The state is a stock Spark
+    ``PipelineModel`` (assembler, scaler, PCA), saved and loaded with Spark's
+    ML persistence. ``transform`` adds ``pc1..pck`` with fixed signs, the
+    model input vector ``features`` and, when the target column is present,
+    the double ``label`` (0.0 for class 0, 1.0 for class 1, never by frequency).
+    """
+
+    RAW = "raw_features"
+    SCALED = "scaled_features"
+    PROJECTED = "pca_features"
+
+    def __init__(self, model, target: str = "nlabel", out: str = "features", label: str = "label"):
+        self.model = model
+        self.target = target
+        self.out = out
+        self.label = label
+
+    @property
+    def features(self) -> list[str]:
+        return list(self.model.stages[0].getInputCols())
+
+    @property
+    def k(self) -> int:
+        return self.model.stages[2].getK()
+
+    @property
+    def scaler(self):
+        return self.model.stages[1]
+
+    @property
+    def pca(self):
+        return self.model.stages[2]
+
+    @classmethod
+    def fit(cls, train: DataFrame, features: Sequence[str], target: str = "nlabel", k: int = 2, out: str = "features"):
+        """Fit on training rows; refuses a target listed among the features."""
+        from pyspark.ml import Pipeline
+        from pyspark.ml.feature import PCA, StandardScaler, VectorAssembler
+
+        if target in features:
+            raise ValueError(f"the target {target!r} must not be one of the features")
+        stages = [
+            VectorAssembler(inputCols=list(features), outputCol=cls.RAW, handleInvalid="error"),
+            StandardScaler(inputCol=cls.RAW, outputCol=cls.SCALED, withMean=True, withStd=True),
+            PCA(k=k, inputCol=cls.SCALED, outputCol=cls.PROJECTED),
+        ]
+        return cls(Pipeline(stages=stages).fit(train), target=target, out=out)
+
+    def signs(self) -> list[float]:
+        return component_signs(self.pca.pc)
+
+    def transform(self, df: DataFrame) -> DataFrame:
+        from pyspark.ml.functions import vector_to_array
+
+        projected = self.model.transform(df)
+        comps = vector_to_array(F.col(self.PROJECTED))
+        pcs = [(comps[j] * F.lit(s)).alias(f"pc{j + 1}") for j, s in enumerate(self.signs())]
+        out = projected.select("*", *pcs)
+        out = out.withColumn(self.out, F.array(*[F.col(f"pc{j + 1}") for j in range(self.k)]))
+        from pyspark.ml.functions import array_to_vector
+
+        out = out.withColumn(self.out, array_to_vector(self.out))
+        if self.target in df.columns:
+            out = pinned_label_indexer(self.target, self.label).transform(out)
+        return out
+
+    def save(self, path: str) -> None:
+        self.model.write().overwrite().save(path)
+
+    @classmethod
+    def load(cls, path: str, target: str = "nlabel", out: str = "features"):
+        from pyspark.ml import PipelineModel
+
+        return cls(PipelineModel.load(path), target=target, out=out)
