@@ -1,9 +1,10 @@
 """Summary statistics and correlations for many features at once.
 
-Each operator is one aggregate over the table however many features it
-has: partial aggregates run on every map task and merge into one small row,
-which a generator then turns into one row per feature (or pair). The number
-of Spark jobs does not grow with the number of features.
+Each operator is one grouped aggregate over the long form of the table
+(one row per row and feature, or per row and pair of features), however
+many features there are: partial aggregates on every map task leave one row
+per feature and task before the shuffle. The number of Spark jobs and the
+size of the generated code do not grow with the number of features.
 
 NaN is treated as missing throughout (see ``nan_to_null``).
 """
@@ -12,72 +13,46 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from labelscope.functions.columns import nan_to_null, stack_columns
+from labelscope.functions.columns import nan_to_null
 
 
-def _clean(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    return df.select(*[nan_to_null(F.col(c).cast("double")).alias(c) for c in cols])
+def _long(df: DataFrame, cols: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+    """``(*keep, feature, value)``: one row per input row and column, NaN as NULL.
 
-
-def _moments(cols: Sequence[str], suffix: str = "") -> list[Column]:
-    aggs = []
-    for c in cols:
-        aggs += [
-            F.count(c).alias(f"{c}__n{suffix}"),
-            F.avg(c).alias(f"{c}__mean{suffix}"),
-            F.stddev_samp(c).alias(f"{c}__stddev{suffix}"),
-        ]
-    return aggs
+    The fan-out is generated and consumed by the partial aggregate in the
+    same code-generated stage, so only one row per group and task is shuffled.
+    """
+    wide = df.select(*keep, *[nan_to_null(F.col(c).cast("double")).alias(c) for c in cols])
+    return wide.unpivot(list(keep), list(cols), "feature", "value")
 
 
 def describe_numeric(df: DataFrame, features: Sequence[str]) -> DataFrame:
     """``(feature, n, mean, stddev, min, max)``: non-NULL count, mean, sample
     standard deviation (NULL below two values) and range, as numbers."""
-    values = _clean(df, features)
-    aggs = _moments(features)
-    for c in features:
-        aggs += [F.min(c).alias(f"{c}__min"), F.max(c).alias(f"{c}__max")]
-    wide = values.agg(*aggs)
-    fields = {k: "{}__" + k for k in ("n", "mean", "stddev", "min", "max")}
-    return wide.select(stack_columns(features, fields))
+    return _long(df, features).groupBy("feature").agg(
+        F.count("value").alias("n"),
+        F.avg("value").alias("mean"),
+        F.stddev_samp("value").alias("stddev"),
+        F.min("value").alias("min"),
+        F.max("value").alias("max"),
+    )
 
 
 def column_ranges(df: DataFrame, features: Sequence[str]) -> DataFrame:
     """``(feature, min, max)``: the global extremes, i.e. the fitted state of min-max scaling."""
-    values = _clean(df, features)
-    aggs = []
-    for c in features:
-        aggs += [F.min(c).alias(f"{c}__min"), F.max(c).alias(f"{c}__max")]
-    return values.agg(*aggs).select(stack_columns(features, {"min": "{}__min", "max": "{}__max"}))
+    return _long(df, features).groupBy("feature").agg(F.min("value").alias("min"), F.max("value").alias("max"))
 
 
 def class_feature_means(df: DataFrame, label: str, features: Sequence[str]) -> DataFrame:
     """``(label, feature, n, mean, stddev)`` for each label value side by side."""
-    values = df.select(label, *[nan_to_null(F.col(c).cast("double")).alias(c) for c in features])
-    wide = values.groupBy(label).agg(*_moments(features))
-    fields = {k: "{}__" + k for k in ("n", "mean", "stddev")}
-    return wide.select(label, stack_columns(features, fields))
-
-
-def _pair_r(a: str, b: str) -> Column:
-    """Pearson r of two columns over the rows where both are present.
-
-    Built from Spark's numerically stable covariance and standard deviation
-    aggregates; ``try_divide`` gives NULL for a constant side instead of a
-    division error, and the result is clamped against rounding past +-1.
-    """
-    a_given_b = F.when(F.col(b).isNotNull(), F.col(a))
-    b_given_a = F.when(F.col(a).isNotNull(), F.col(b))
-    r = F.try_divide(F.covar_samp(a, b), F.stddev_samp(a_given_b) * F.stddev_samp(b_given_a))
-    return F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r))
-
-
-def _self_r(a: str) -> Column:
-    """The diagonal: exactly 1 when the column varies over at least two values, else NULL."""
-    return F.when(F.stddev_samp(a) > 0, F.lit(1.0)).cast("double")
+    return _long(df, features, keep=[label]).groupBy(label, "feature").agg(
+        F.count("value").alias("n"),
+        F.avg("value").alias("mean"),
+        F.stddev_samp("value").alias("stddev"),
+    )
 
 
 def corr_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
@@ -129,15 +104,29 @@ def target_corr_rank(df: DataFrame, features: Sequence[str], target: str) -> Dat
     """``(rank, feature, r)``: features and the target itself ordered by their
     correlation with the target, ascending; NULL last, ties by name.
 
-    Answers which measurements move with the positive class. The ranking
-    window sees one row per feature, never data rows.
+    Answers which measurements move with the positive class. Each feature's
+    r uses the rows where it is present; one grouped aggregate over the long
+    form computes them all, and the ranking window sees one row per feature.
     """
-    cols = [*features, target] if target not in features else list(features)
-    values = _clean(df, cols)
-    aggs = [_pair_r(f, target).alias(f) if f != target else _self_r(f).alias(f) for f in cols]
-    long = values.agg(*aggs).select(F.inline(F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f).alias("r")) for f in cols])))
+    y = nan_to_null(F.col(target).cast("double")).alias("_y")
+    long = _long(df.select("*", y), [f for f in features if f != target], keep=["_y"])
+    present = F.col("value").isNotNull() & F.col("_y").isNotNull()
+    per_feature = long.groupBy("feature").agg(
+        F.greatest(
+            F.lit(-1.0),
+            F.least(
+                F.lit(1.0),
+                F.try_divide(
+                    F.covar_samp("value", "_y"),
+                    F.stddev_samp(F.when(present, F.col("value"))) * F.stddev_samp(F.when(present, F.col("_y"))),
+                ),
+            ),
+        ).alias("r")
+    )
+    itself = df.select(y).agg(F.lit(target).alias("feature"), F.when(F.stddev_samp("_y") > 0, F.lit(1.0)).alias("r"))
+    both = per_feature.unionByName(itself)
     order = Window.orderBy(F.col("r").asc_nulls_last(), F.col("feature"))
-    return long.select(F.row_number().over(order).cast("int").alias("rank"), "feature", "r")
+    return both.select(F.row_number().over(order).cast("int").alias("rank"), "feature", "r")
 
 
 def top_correlated_pairs(corr: DataFrame, k: int = 10) -> DataFrame:

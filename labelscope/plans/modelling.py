@@ -61,7 +61,7 @@ FOLD_SCHEMA = StructType(
 
 def complete_labelled(spark: SparkSession, folder: str) -> DataFrame:
     """Clean rows with every feature present, with ``nlabel``, ``split`` and ``fold``."""
-    df = labelled(clean_measurements(spark, folder))
+    df = labelled(clean_measurements(spark, folder, reuse=True))
     complete = clean.complete_rows(df, features_of(df))
     return assign_folds(train_test_split(complete, schema.KEY), schema.KEY)
 
@@ -87,7 +87,7 @@ def index_label_query(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _complete(spark: SparkSession, folder: str) -> tuple[DataFrame, list[str]]:
-    df = clean_measurements(spark, folder)
+    df = clean_measurements(spark, folder, reuse=True)
     features = features_of(df)
     return clean.complete_rows(df, features), features
 
@@ -205,18 +205,13 @@ class ModelStore:
             self._mark("preparation")
         return self.preparation()
 
-    def ensure_algorithm(self, rows: DataFrame, algorithm: str, parallelism: int = 4) -> None:
-        """Tune, refit, save and score one algorithm, unless already done."""
-        if self._done(algorithm):
-            return
+    def _prepared(self, rows: DataFrame) -> DataFrame:
         prep = self.ensure_preparation(rows)
-        prepared = prep.transform(rows).select(schema.KEY, "split", "fold", "label", "features")
-        train = prepared.where(F.col("split") == "train").checkpoint(eager=True).cache()
-        try:
-            spec = models.ALGORITHMS[algorithm]
-            result = models.cross_validate(train, spec, parallelism=parallelism)
-        finally:
-            train.unpersist()
+        return prep.transform(rows).select(schema.KEY, "split", "fold", "label", "features")
+
+    def _tune_and_save(self, prepared: DataFrame, train: DataFrame, algorithm: str, parallelism: int) -> None:
+        spec = models.ALGORITHMS[algorithm]
+        result = models.cross_validate(train, spec, parallelism=parallelism)
         result.model.write().overwrite().save(self.path("models", algorithm))
         self.spark.createDataFrame(result.candidate_rows(), TUNING_SCHEMA).write.mode("overwrite").parquet(
             self.path("tuning", algorithm)
@@ -231,9 +226,27 @@ class ModelStore:
         )
         self._mark(algorithm)
 
-    def ensure_all(self, rows: DataFrame, parallelism: int = 4) -> None:
-        for name in models.ALGORITHMS:
-            self.ensure_algorithm(rows, name, parallelism)
+    def ensure_all(self, rows: DataFrame, algorithms=None, parallelism: int = 4) -> None:
+        """Tune, refit, save and score every missing algorithm.
+
+        The prepared training rows are checkpointed once (cutting the
+        cleaning and projection lineage) and cached for the many passes the
+        fits make. The algorithms are tuned concurrently: their fits are
+        many small Spark jobs, and overlapping them keeps every core busy.
+        """
+        from concurrent.futures import ThreadPoolExecutor
+
+        names = [n for n in (algorithms or list(models.ALGORITHMS)) if not self._done(n)]
+        if not names:
+            return
+        prepared = self._prepared(rows)
+        checkpoint_root(self.spark)
+        train = prepared.where(F.col("split") == "train").checkpoint(eager=True).cache()
+        try:
+            with ThreadPoolExecutor(max_workers=len(names)) as pool:
+                list(pool.map(lambda n: self._tune_and_save(prepared, train, n, parallelism), names))
+        finally:
+            train.unpersist()
 
     def all_scores(self) -> DataFrame:
         parts = [self.scores(name) for name in models.ALGORITHMS]
@@ -246,9 +259,7 @@ class ModelStore:
 def trained_store(spark: SparkSession, folder: str, algorithms=None) -> ModelStore:
     """The model store of a data folder with the given algorithms (default all) trained."""
     store = ModelStore.for_data(spark, folder)
-    rows = complete_labelled(spark, folder)
-    for name in algorithms or list(models.ALGORITHMS):
-        store.ensure_algorithm(rows, name)
+    store.ensure_all(complete_labelled(spark, folder), algorithms)
     return store
 
 

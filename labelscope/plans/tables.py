@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from labelscope import schema
 from labelscope.functions.columns import round_significant
 from labelscope.operators import clean
+from labelscope.session import fresh_folder
 from labelscope.sources.files import read_table
 
 MEASUREMENTS = "nucleus_measurements"
@@ -27,9 +28,28 @@ def features_of(df: DataFrame) -> list[str]:
     return schema.double_columns(df)
 
 
-def clean_measurements(spark: SparkSession, folder: str) -> DataFrame:
-    """Measurement rows with a key, each whole-row duplicate once."""
-    return clean.clean_rows(measurements(spark, folder), schema.KEY)
+def written(df: DataFrame, purpose: str) -> DataFrame:
+    """Write a table once as Parquet to a new folder under the shared
+    checkpoint root and read it back.
+
+    For jobs that pass over the same derived table several times (fit, then
+    apply; statistics, then binning): each pass then scans compact columnar
+    files instead of recomputing the lineage (for clean rows, a shuffle of
+    every row), and the lineage is cut, so a lost executor costs a re-read.
+    """
+    path = fresh_folder(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def clean_measurements(spark: SparkSession, folder: str, reuse: bool = False) -> DataFrame:
+    """Measurement rows with a key, each whole-row duplicate once.
+
+    With ``reuse`` the clean rows are written once and read back, for
+    callers that make more than one pass over them.
+    """
+    rows = clean.clean_rows(measurements(spark, folder), schema.KEY)
+    return written(rows, "clean-rows") if reuse else rows
 
 
 def labelled(df: DataFrame) -> DataFrame:
