@@ -37,6 +37,8 @@ from labelscope.operators.features import (
 from labelscope.plans.tables import clean_measurements, features_of, finish, labelled
 from labelscope.session import checkpoint_root
 
+ROWS_PER_TRAINING_PARTITION = 1_000_000
+
 TUNING_SCHEMA = StructType(
     [
         StructField("candidate", IntegerType()),
@@ -226,7 +228,7 @@ class ModelStore:
         )
         self._mark(algorithm)
 
-    def ensure_all(self, rows: DataFrame, algorithms=None, parallelism: int = 4) -> None:
+    def ensure_all(self, rows: DataFrame, algorithms=None, parallelism: int = 6) -> None:
         """Tune, refit, save and score every missing algorithm.
 
         The prepared training rows are checkpointed once (cutting the
@@ -241,7 +243,12 @@ class ModelStore:
             return
         prepared = self._prepared(rows)
         checkpoint_root(self.spark)
-        train = prepared.where(F.col("split") == "train").checkpoint(eager=True).cache()
+        train = prepared.where(F.col("split") == "train").checkpoint(eager=True)
+        # Size partitions to the data: every fit makes many passes, and each
+        # pass costs one task per partition, so small training sets should not
+        # be spread thin while large ones keep about a million rows per task.
+        parts = max(1, -(-train.count() // ROWS_PER_TRAINING_PARTITION))
+        train = train.coalesce(parts).cache()
         try:
             with ThreadPoolExecutor(max_workers=len(names)) as pool:
                 list(pool.map(lambda n: self._tune_and_save(prepared, train, n, parallelism), names))
