@@ -70,6 +70,27 @@ def round_significant(column: str | Column, digits: int = 6) -> Column:
     )
 
 
+def rank_block(value: str | Column, bounds: str | Column, n_bounds: int) -> Column:
+    """How many of the ascending ``bounds`` (an array of ``n_bounds``) lie strictly below ``value``.
+
+    A balanced binary search written as nested ``CASE`` expressions, so it is
+    compiled with the rest of the stage and costs about ``log2(n_bounds)``
+    comparisons per row (a ``filter`` over the array would be interpreted
+    and touch every bound). Used to cut a group's sorted values into
+    order-preserving blocks at sketched quantiles.
+    """
+    v = F.col(value) if isinstance(value, str) else value
+    b = F.col(bounds) if isinstance(bounds, str) else bounds
+
+    def search(lo: int, hi: int) -> Column:
+        if lo == hi:
+            return F.lit(lo)
+        mid = (lo + hi) // 2
+        return F.when(b.getItem(mid) < v, search(mid + 1, hi)).otherwise(search(lo, mid))
+
+    return search(0, n_bounds)
+
+
 def stack_columns(
     names: Sequence[str],
     fields: dict[str, str],

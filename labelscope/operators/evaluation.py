@@ -31,7 +31,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from labelscope.operators.joins import lookup_join
+from labelscope.functions.columns import rank_block
+from labelscope.operators.joins import lookup_join, materialise_small
 
 METRICS = ("f1", "accuracy", "recall", "precision", "auc")
 
@@ -91,21 +92,23 @@ def _score_counts(scored: DataFrame, groups: Sequence[str], label: str, score: s
     )
 
 
-def _blocked(counts: DataFrame, groups: Sequence[str], blocks: int, accuracy: int) -> DataFrame:
-    """Tag each distinct score with an order-preserving block number per group."""
+def _blocked(counts: DataFrame, groups: Sequence[str], blocks: int, accuracy: int, search_tree: bool = True) -> DataFrame:
+    """Tag each distinct score with an order-preserving block number per group.
+
+    ``search_tree`` finds the block by a compiled binary search (for a few
+    hundred blocks); otherwise by counting the bounds below the score.
+    """
     cuts = [i / blocks for i in range(1, blocks)]
     bounds = counts.groupBy(*groups).agg(
         F.percentile_approx("_score", F.array(*[F.lit(c) for c in cuts]), accuracy).alias("_bounds")
     )
     # One row of `blocks - 1` doubles per group: broadcast only for few groups.
     tagged = lookup_join(counts, bounds, groups, max_broadcast_rows=20_000)
-    return tagged.select(
-        *groups,
-        "_score",
-        "_pos",
-        "_neg",
-        F.size(F.filter("_bounds", lambda b: b < F.col("_score"))).alias("_block"),
-    )
+    if search_tree:
+        block = rank_block("_score", "_bounds", blocks - 1)
+    else:
+        block = F.size(F.filter("_bounds", lambda b: b < F.col("_score")))
+    return tagged.select(*groups, "_score", "_pos", "_neg", block.alias("_block"))
 
 
 def _negatives_before_block(tagged: DataFrame, groups: Sequence[str]) -> DataFrame:
@@ -127,6 +130,27 @@ def _auc_from(contrib: DataFrame, groups: Sequence[str], pos: str, neg: str) ->
     return totals.select(*groups, auc.alias("auc"))
 
 
+# Distinct scores a group may have for its running sum to run in one task.
+MAX_SCORES_IN_MEMORY = 5_000_000
+
+
+def _auc_in_memory(counts: DataFrame, groups: Sequence[str]) -> DataFrame:
+    below = Window.partitionBy(*groups).orderBy("_score").rowsBetween(Window.unboundedPreceding, -1)
+    neg_below = F.coalesce(F.sum("_neg").over(below), F.lit(0))
+    credit = F.col("_pos") * (neg_below + F.lit(0.5) * F.col("_neg"))
+    return _auc_from(counts.withColumn("_credit", credit), groups, "_pos", "_neg")
+
+
+def _auc_blocked(counts: DataFrame, groups: Sequence[str], blocks: int, accuracy: int) -> DataFrame:
+    tagged = _blocked(counts, groups, blocks, accuracy)
+    offsets = _negatives_before_block(tagged, groups).select(*groups, "_block", "_neg_before")
+    joined = lookup_join(tagged, offsets, [*groups, "_block"])
+    below = Window.partitionBy(*groups, "_block").orderBy("_score").rowsBetween(Window.unboundedPreceding, -1)
+    neg_below = F.col("_neg_before") + F.coalesce(F.sum("_neg").over(below), F.lit(0))
+    credit = F.col("_pos") * (neg_below + F.lit(0.5) * F.col("_neg"))
+    return _auc_from(joined.withColumn("_credit", credit), groups, "_pos", "_neg")
+
+
 def roc_auc(
     scored: DataFrame,
     groups: Sequence[str],
@@ -134,15 +158,23 @@ def roc_auc(
     score: str = "score",
     blocks: int = 256,
     accuracy: int = 10000,
+    max_in_memory: int = MAX_SCORES_IN_MEMORY,
 ) -> DataFrame:
-    """``(*groups, auc)``: exact area under the ROC curve; NULL without both classes."""
-    tagged = _blocked(_score_counts(scored, groups, label, score), groups, blocks, accuracy)
-    offsets = _negatives_before_block(tagged, groups).select(*groups, "_block", "_neg_before")
-    joined = lookup_join(tagged, offsets, [*groups, "_block"])
-    below = Window.partitionBy(*groups, "_block").orderBy("_score").rowsBetween(Window.unboundedPreceding, -1)
-    neg_below = F.col("_neg_before") + F.coalesce(F.sum("_neg").over(below), F.lit(0))
-    credit = F.col("_pos") * (neg_below + F.lit(0.5) * F.col("_neg"))
-    return _auc_from(joined.withColumn("_credit", credit), groups, "_pos", "_neg")
+    """``(*groups, auc)``: exact area under the ROC curve; NULL without both classes.
+
+    The number of distinct scores per group is measured first: groups within
+    ``max_in_memory`` take one running sum per group; larger groups the
+    blocked running sum, which spreads a group over ``blocks`` tasks.
+    """
+    groups = list(groups)
+    counts = _score_counts(scored, groups, label, score)
+    sizes = counts.groupBy(*groups).agg(F.count(F.lit(1)).alias("_distinct"))
+    big, n_big = materialise_small(sizes.where(F.col("_distinct") > max_in_memory).select(*groups))
+    if n_big == 0:
+        return _auc_in_memory(counts, groups)
+    small_part = lookup_join(counts, big, groups, how="left_anti", materialised=True)
+    large_part = lookup_join(counts, big, groups, how="left_semi", materialised=True)
+    return _auc_in_memory(small_part, groups).unionByName(_auc_blocked(large_part, groups, blocks, accuracy))
 
 
 def roc_auc_binned(
@@ -159,7 +191,7 @@ def roc_auc_binned(
     tied score, so the error is at most half the largest bin's share (about
     ``0.5 / bins``). No window ever sees more than ``bins`` rows per group.
     """
-    tagged = _blocked(_score_counts(scored, groups, label, score), groups, bins, accuracy)
+    tagged = _blocked(_score_counts(scored, groups, label, score), groups, bins, accuracy, search_tree=False)
     per_block = _negatives_before_block(tagged, groups)
     credit = F.col("_pos_block") * (F.col("_neg_before") + F.lit(0.5) * F.col("_neg_block"))
     return _auc_from(per_block.withColumn("_credit", credit), groups, "_pos_block", "_neg_block")

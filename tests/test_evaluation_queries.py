@@ -66,15 +66,17 @@ def test_blocked_auc_matches_brute_force_with_many_ties_and_one_hot_group(spark)
             rows.append((g, label, score))
     df = spark.createDataFrame(rows, "g string, label double, score double")
     got = {r.g: r.auc for r in evaluation.roc_auc(df, ["g"], blocks=16).collect()}
+    blocked = {r.g: r.auc for r in evaluation.roc_auc(df, ["g"], blocks=16, max_in_memory=20).collect()}
     binned = {r.g: r.auc for r in evaluation.roc_auc_binned(df, ["g"], bins=50).collect()}
     for g in ("hot", "small", "one_class"):
         pos = [s for gg, lab, s in rows if gg == g and lab == 1.0]
         neg = [s for gg, lab, s in rows if gg == g and lab == 0.0]
         if not pos or not neg:
-            assert got[g] is None and binned[g] is None
+            assert got[g] is None and binned[g] is None and blocked[g] is None
             continue
         wins = sum((p > q) + 0.5 * (p == q) for p in pos for q in neg)
         assert got[g] == pytest.approx(wins / (len(pos) * len(neg)), abs=1e-12)
+        assert blocked[g] == pytest.approx(wins / (len(pos) * len(neg)), abs=1e-12)
         assert abs(binned[g] - got[g]) <= 0.01
 
 
