@@ -210,6 +210,38 @@ def evaluate_models(
     return threshold.join(auc, list(groups), "left").select(*groups, *METRICS)
 
 
+def weighted_f1(scored: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
+    """``(*groups, f1)``: class-weighted F1, not the positive class's F1."""
+    return threshold_metrics(scored, groups).select(*groups, "f1")
+
+
+def accuracy(scored: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
+    """``(*groups, accuracy)``: share of rows predicted correctly."""
+    return threshold_metrics(scored, groups).select(*groups, "accuracy")
+
+
+def weighted_recall(scored: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
+    """``(*groups, recall)``: class-weighted recall (equals accuracy for 0/1 predictions)."""
+    return threshold_metrics(scored, groups).select(*groups, "recall")
+
+
+def weighted_precision(scored: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
+    """``(*groups, precision)``: class-weighted precision."""
+    return threshold_metrics(scored, groups).select(*groups, "precision")
+
+
+def compare_models(scored_by_name: dict[str, DataFrame], name: str = "algorithm") -> DataFrame:
+    """``(name, f1, accuracy, recall, precision, auc)``: one row per named scored table.
+
+    The tables are stacked with their name and evaluated in one job.
+    """
+    parts = [df.select(F.lit(key).alias(name), "label", "prediction", "score") for key, df in scored_by_name.items()]
+    stacked = parts[0]
+    for part in parts[1:]:
+        stacked = stacked.unionByName(part)
+    return evaluate_models(stacked, [name])
+
+
 def best_models(metrics: DataFrame, within: Sequence[str], name: str = "algorithm") -> DataFrame:
     """The best model of each ``within`` group: highest f1, then higher auc
     (NULL lowest), then the alphabetically first name. The window sees one

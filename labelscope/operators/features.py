@@ -80,8 +80,18 @@ def train_test_split(
     return df.withColumn(out, F.when(is_train, F.lit("train")).otherwise(F.lit("test")))
 
 
-def split_tables(df: DataFrame, key: str, train_share: float = 0.7, seed: int = 13) -> tuple[DataFrame, DataFrame]:
-    """The training and held-out rows as two tables (disjoint and exhaustive)."""
+def split_tables(
+    df: DataFrame, key: str, train_share: float = 0.7, seed: int = 13, method: str = "hash"
+) -> tuple[DataFrame, DataFrame]:
+    """The training and held-out rows as two tables (disjoint and exhaustive).
+
+    ``method="hash"`` splits by key (repeatable under any partitioning);
+    ``method="random"`` is Spark's ``randomSplit``, which is seeded but changes
+    with the input's partitioning.
+    """
+    if method == "random":
+        train, test = df.randomSplit([train_share, 1.0 - train_share], seed=seed)
+        return train, test
     labelled = train_test_split(df, key, train_share, seed, out="_split")
     train = labelled.where(F.col("_split") == "train").drop("_split")
     test = labelled.where(F.col("_split") == "test").drop("_split")
@@ -159,6 +169,26 @@ def component_signs(pc_matrix) -> list[float]:
     return signs
 
 
+def pca_project(df: DataFrame, vector: str, k: int = 2, out: str = "features") -> DataFrame:
+    """Project a (standardised) vector column on its top ``k`` principal
+    components, each signed so its largest loading is positive.
+
+    Spark's PCA does not centre when projecting, so standardise first.
+    """
+    from pyspark.ml.feature import PCA
+    from pyspark.ml.functions import array_to_vector, vector_to_array
+
+    model = PCA(k=k, inputCol=vector, outputCol="_pca").fit(df)
+    comps = vector_to_array(F.col("_pca"))
+    signed = F.array(*[comps[j] * F.lit(s) for j, s in enumerate(component_signs(model.pc))])
+    return model.transform(df).withColumn(out, array_to_vector(signed)).drop("_pca")
+
+
+def feature_pipeline(train: DataFrame, features: Sequence[str], target: str = "nlabel", k: int = 2) -> "FeaturePreparation":
+    """Fit the preparation (assemble, standardise, ``k`` components) on training rows only."""
+    return FeaturePreparation.fit(train, features, target=target, k=k)
+
+
 class FeaturePreparation:
     """Fitted preparation: assemble, standardise and project onto ``k`` principal components.
 
@@ -216,16 +246,13 @@ class FeaturePreparation:
         return component_signs(self.pca.pc)
 
     def transform(self, df: DataFrame) -> DataFrame:
-        from pyspark.ml.functions import vector_to_array
+        from pyspark.ml.functions import array_to_vector, vector_to_array
 
         projected = self.model.transform(df)
         comps = vector_to_array(F.col(self.PROJECTED))
         pcs = [(comps[j] * F.lit(s)).alias(f"pc{j + 1}") for j, s in enumerate(self.signs())]
         out = projected.select("*", *pcs)
-        out = out.withColumn(self.out, F.array(*[F.col(f"pc{j + 1}") for j in range(self.k)]))
-        from pyspark.ml.functions import array_to_vector
-
-        out = out.withColumn(self.out, array_to_vector(self.out))
+        out = out.withColumn(self.out, array_to_vector(F.array(*[F.col(f"pc{j + 1}") for j in range(self.k)])))
         if self.target in df.columns:
             out = pinned_label_indexer(self.target, self.label).transform(out)
         return out

@@ -173,6 +173,39 @@ def cross_validate(
     return TuningResult(algorithm.name, algorithm.grid, fold_f1, folds, best, model)
 
 
+def tune(train: DataFrame, algorithm: str, grid: list[dict[str, object]] | None = None, **options) -> TuningResult:
+    """Cross-validate one of the five algorithms over ``grid`` (default: its standard grid)."""
+    spec = ALGORITHMS[algorithm]
+    if grid is not None:
+        spec = Algorithm(spec.name, spec.make, list(grid), spec.score_from)
+    return cross_validate(train, spec, **options)
+
+
+def decision_tree(train: DataFrame, grid=None, **options) -> TuningResult:
+    """Decision tree (Gini, 32 bins) tuned over ``maxDepth`` 2..7 by default."""
+    return tune(train, "DecisionTree", grid, **options)
+
+
+def logistic_regression(train: DataFrame, grid=None, **options) -> TuningResult:
+    """Logistic regression tuned over elastic-net mixing and regularisation by default."""
+    return tune(train, "logisticRegression", grid, **options)
+
+
+def gradient_boosted_trees(train: DataFrame, grid=None, **options) -> TuningResult:
+    """Gradient-boosted trees (20 rounds, step 0.1) tuned over ``maxDepth`` 2, 5, 7 by default."""
+    return tune(train, "GradientBoostingTree", grid, **options)
+
+
+def linear_svc(train: DataFrame, grid=None, **options) -> TuningResult:
+    """Linear support vector classifier tuned over ``regParam`` by default."""
+    return tune(train, "LinearSVC", grid, **options)
+
+
+def random_forest(train: DataFrame, grid=None, **options) -> TuningResult:
+    """Random forest (20 trees) tuned over feature-subset strategy and depth by default."""
+    return tune(train, "RandomForest", grid, **options)
+
+
 def score_table(
     model,
     prepared: DataFrame,
