@@ -197,6 +197,40 @@ def roc_auc_binned(
     return _auc_from(per_block.withColumn("_credit", credit), groups, "_pos_block", "_neg_block")
 
 
+def roc_curve(
+    scored: DataFrame,
+    groups: Sequence[str],
+    label: str = "label",
+    score: str = "score",
+    bins: int = 1000,
+    accuracy: int = 10000,
+) -> DataFrame:
+    """``(*groups, point, threshold, fpr, tpr)``: the ROC curve thinned to at
+    most ``bins`` thresholds at approximate score quantiles.
+
+    Point k predicts positive for scores at or above ``threshold`` (the lowest
+    score of its bin), counting from the highest bin; the last point is
+    (1, 1). Windows see one row per bin, never scored rows.
+    """
+    groups = list(groups)
+    tagged = _blocked(_score_counts(scored, groups, label, score), groups, bins, accuracy, search_tree=False)
+    per_bin = tagged.groupBy(*groups, "_block").agg(
+        F.min("_score").alias("threshold"), F.sum("_pos").alias("_p"), F.sum("_neg").alias("_q")
+    )
+    from_top = Window.partitionBy(*groups).orderBy(F.col("_block").desc())
+    whole = Window.partitionBy(*groups)
+    cum_p = F.sum("_p").over(from_top.rowsBetween(Window.unboundedPreceding, 0))
+    cum_q = F.sum("_q").over(from_top.rowsBetween(Window.unboundedPreceding, 0))
+    total_p, total_q = F.sum("_p").over(whole), F.sum("_q").over(whole)
+    return per_bin.select(
+        *groups,
+        F.row_number().over(from_top).cast("int").alias("point"),
+        "threshold",
+        F.when(total_q > 0, cum_q / total_q).alias("fpr"),
+        F.when(total_p > 0, cum_p / total_p).alias("tpr"),
+    )
+
+
 def evaluate_models(
     scored: DataFrame,
     groups: Sequence[str],

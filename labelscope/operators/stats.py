@@ -137,3 +137,35 @@ def top_correlated_pairs(corr: DataFrame, k: int = 10) -> DataFrame:
     order = Window.orderBy(F.abs("r").desc(), F.col("feature_a"), F.col("feature_b"))
     ranked = pairs.select(F.row_number().over(order).cast("int").alias("rank"), "feature_a", "feature_b", "r")
     return ranked.where(F.col("rank") <= k)
+
+
+def group_shift(df: DataFrame, group: str, features: Sequence[str]) -> DataFrame:
+    """``(group, feature, n, mean, rest_n, rest_mean, shift)``: each group's
+    mean of every feature against all other rows, and the standardised
+    difference ``(mean - rest_mean) / pooled sample standard deviation``
+    (NULL when either side has fewer than two values or no spread).
+
+    The rest is derived from per-group and overall moments (count, mean,
+    sum of squared deviations), so only one row per group and feature is
+    ever shuffled, however dominant a group is.
+    """
+    long = _long(df, features, keep=[group]).where(F.col("value").isNotNull())
+    per_group = long.groupBy(group, "feature").agg(
+        F.count(F.lit(1)).alias("n"), F.avg("value").alias("mean"), F.var_samp("value").alias("_var")
+    )
+    overall = long.groupBy("feature").agg(
+        F.count(F.lit(1)).alias("_N"), F.avg("value").alias("_M"), F.var_samp("value").alias("_V")
+    )
+    j = per_group.join(overall, "feature")
+    n, m = F.col("n").cast("double"), F.col("mean")
+    big_n, big_m = F.col("_N").cast("double"), F.col("_M")
+    rest_n = big_n - n
+    rest_mean = F.try_divide(big_n * big_m - n * m, rest_n)
+    ss_total = F.coalesce(F.col("_V"), F.lit(0.0)) * (big_n - 1)
+    ss_group = F.coalesce(F.col("_var"), F.lit(0.0)) * (n - 1)
+    # Total squares = within each part + between the parts and the overall mean.
+    ss_rest = ss_total - ss_group - n * F.pow(m - big_m, 2) - rest_n * F.pow(rest_mean - big_m, 2)
+    pooled = F.sqrt(F.greatest(ss_group + ss_rest, F.lit(0.0)) / (big_n - 2))
+    usable = (n >= 2) & (rest_n >= 2)
+    shift = F.when(usable, F.try_divide(m - rest_mean, pooled))
+    return j.select(group, "feature", "n", "mean", rest_n.cast("bigint").alias("rest_n"), rest_mean.alias("rest_mean"), shift.alias("shift"))

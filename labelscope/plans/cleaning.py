@@ -242,3 +242,12 @@ def clinic_label_balance(spark: SparkSession, folder: str) -> DataFrame:
             (F.col("n_positive") / F.col("n_rows")).alias("positive_rate"),
         )
     )
+
+
+def feature_drift_by_clinic(spark: SparkSession, folder: str) -> DataFrame:
+    """Each clinic's mean of every feature against all other clinics' rows,
+    with the standardised difference, to spot a site whose measurements
+    are shifted before it skews the labelled table. Clean rows; a NULL
+    clinic is one group; NaN counts as missing."""
+    df = clean_measurements(spark, folder)
+    return finish(stats.group_shift(df, "clinic_id", features_of(df)))

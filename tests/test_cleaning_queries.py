@@ -72,3 +72,34 @@ def test_parquet_write_refuses_existing_folder(spark, tmp_path):
         parquet_sink(df, target)
     parquet_sink(df.union(df), target, mode="overwrite")
     assert spark.read.parquet(target).count() == 2
+
+
+def test_feature_drift_by_clinic_matches_brute_force(spark, mid_dir):
+    import math
+    import statistics
+
+    from labelscope.operators.stats import group_shift
+    from labelscope.plans.tables import clean_measurements, features_of
+
+    df = clean_measurements(spark, mid_dir)
+    feats = features_of(df)[:4]
+    rows = df.select("clinic_id", *feats).collect()
+    got = {(r.clinic_id, r.feature): r for r in group_shift(df, "clinic_id", feats).collect()}
+    for f in feats:
+        values = [(r.clinic_id, r[f]) for r in rows if r[f] is not None and not math.isnan(r[f])]
+        for clinic in {c for c, _ in values}:
+            inside = [v for c, v in values if c == clinic]
+            rest = [v for c, v in values if c != clinic]
+            row = got[(clinic, f)]
+            assert row.n == len(inside) and row.rest_n == len(rest)
+            assert row.mean == pytest.approx(statistics.fmean(inside), rel=1e-9)
+            assert row.rest_mean == pytest.approx(statistics.fmean(rest), rel=1e-9)
+            if len(inside) >= 2 and len(rest) >= 2:
+                pooled = math.sqrt(
+                    (statistics.variance(inside) * (len(inside) - 1) + statistics.variance(rest) * (len(rest) - 1))
+                    / (len(values) - 2)
+                )
+                expected = (statistics.fmean(inside) - statistics.fmean(rest)) / pooled
+                assert row.shift == pytest.approx(expected, rel=1e-6, abs=1e-9)
+            else:
+                assert row.shift is None

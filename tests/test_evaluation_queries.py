@@ -84,3 +84,18 @@ def test_binned_auc_within_a_hundredth(spark, mid_dir):
     exact = {(r.run_id, r.algorithm): r.auc for r in jobs.roc_auc(spark, mid_dir).collect()}
     for r in jobs.roc_auc_binned(spark, mid_dir).collect():
         assert abs(r.auc - exact[(r.run_id, r.algorithm)]) <= 0.01
+
+
+def test_roc_curve_is_monotone_and_its_area_matches_the_auc(spark, mid_dir):
+    curves = {}
+    for r in jobs.roc_curve(spark, mid_dir).collect():
+        curves.setdefault((r.run_id, r.algorithm), []).append((r.point, r.fpr, r.tpr))
+    exact = {(r.run_id, r.algorithm): r.auc for r in jobs.roc_auc(spark, mid_dir).collect()}
+    for key, points in curves.items():
+        points.sort()
+        fpr = [0.0] + [p[1] for p in points]
+        tpr = [0.0] + [p[2] for p in points]
+        assert fpr == sorted(fpr) and tpr == sorted(tpr)
+        assert fpr[-1] == pytest.approx(1.0) and tpr[-1] == pytest.approx(1.0)
+        area = sum((fpr[i] - fpr[i - 1]) * (tpr[i] + tpr[i - 1]) / 2 for i in range(1, len(fpr)))
+        assert area == pytest.approx(exact[key], abs=0.01)
