@@ -37,9 +37,13 @@ QUERIES = {
 }
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(QUERIES))
-def test_query_matches_reference_sql(spark, mid_dir, name):
-    assert_matches(QUERIES[name](spark, mid_dir), reference_sql(name), mid_dir)
+def test_query_matches_reference_sql(spark, data_root, name, folder):
+    import os
+
+    path = os.path.join(data_root, folder)
+    assert_matches(QUERIES[name](spark, path), reference_sql(name), path)
 
 
 def test_distinct_key_count_approx_within_five_percent(spark, mid_dir):

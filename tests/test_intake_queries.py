@@ -14,7 +14,7 @@ QUERIES = {
 }
 
 
-@pytest.mark.parametrize("folder", ["sf0.01", "sf0.1"])
+@pytest.mark.parametrize("folder", ["sf0.01", "sf0.1", "odd"])
 @pytest.mark.parametrize("name", sorted(QUERIES))
 def test_query_matches_reference_sql(spark, data_root, name, folder):
     import os
