@@ -62,3 +62,15 @@ def test_random_split_is_disjoint_and_exhaustive(spark):
     assert not a & b and len(a | b) == 120
     train, test = split_tables(df, "id")
     assert train.count() + test.count() == 120
+
+
+def test_command_line_lists_and_runs_a_job(spark, small_dir, tmp_path, capsys):
+    from labelscope.__main__ import main
+    from labelscope.plans.catalog import jobs
+
+    assert main(["--list"]) == 0
+    listed = capsys.readouterr().out
+    assert all(name in listed for name in jobs())
+    out = str(tmp_path / "rank")
+    jobs()["target_correlation_ranking"](spark, small_dir).write.parquet(out)
+    assert spark.read.parquet(out).count() == 31
