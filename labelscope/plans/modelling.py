@@ -146,10 +146,10 @@ def pca_loadings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def prepare_features_fit_on_train(spark: SparkSession, folder: str) -> DataFrame:
-    """Preparation fitted on training rows, applied to every complete row."""
+    """Preparation fitted on training rows, saved to the model store, and
+    applied from the saved state to every complete row."""
     rows = complete_labelled(spark, folder)
-    features = [f for f in features_of(rows) if f != schema.LABEL]
-    prep = FeaturePreparation.fit(rows.where(F.col("split") == "train"), features, target=schema.LABEL)
+    prep = ModelStore.for_data(spark, folder).ensure_preparation(rows)
     out = prep.transform(rows).select(schema.KEY, "split", "label", "pc1", "pc2")
     return finish(out)
 
