@@ -212,3 +212,26 @@ def complete_rows(df: DataFrame, features: Sequence[str]) -> DataFrame:
     for f in features:
         cond = cond & F.col(f).isNotNull() & ~F.isnan(f)
     return df.where(cond)
+
+
+def repeat_sources(df: DataFrame, source: str, arrival: str) -> DataFrame:
+    """Per value of ``source``: ``n_rows``; ``n_exact_repeats``, rows that copy
+    an earlier row exactly; and ``n_resends``, further distinct rows that
+    differ from another row only in ``arrival``.
+
+    Two aggregations, each combined on the map side: whole rows collapse to
+    distinct rows with their copy counts, then distinct rows collapse on every
+    column but the arrival time. A file resent a million times is reduced on
+    every map task before anything is shuffled.
+    """
+    per_row = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    rest = [c for c in df.columns if c != arrival]
+    per_content = per_row.groupBy(*rest).agg(
+        F.sum("_copies").alias("_rows"),
+        F.count(F.lit(1)).alias("_distinct"),
+    )
+    return per_content.groupBy(source).agg(
+        F.sum("_rows").cast("bigint").alias("n_rows"),
+        (F.sum("_rows") - F.sum("_distinct")).cast("bigint").alias("n_exact_repeats"),
+        (F.sum("_distinct") - F.count(F.lit(1))).cast("bigint").alias("n_resends"),
+    )

@@ -32,6 +32,7 @@ def jobs() -> dict[str, Job]:
         "conflicting_patient_records": cleaning.conflicting_patient_records,
         "clinic_label_balance": cleaning.clinic_label_balance,
         "feature_drift_by_clinic": cleaning.feature_drift_by_clinic,
+        "duplicate_resubmission_report": cleaning.duplicate_resubmission_report,
         # Statistics and distributions
         "describe_numeric": cleaning.describe_numeric,
         "column_ranges": cleaning.column_ranges,

@@ -251,3 +251,11 @@ def feature_drift_by_clinic(spark: SparkSession, folder: str) -> DataFrame:
     clinic is one group; NaN counts as missing."""
     df = clean_measurements(spark, folder)
     return finish(stats.group_shift(df, "clinic_id", features_of(df)))
+
+
+def duplicate_resubmission_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per upload batch (source file): its rows, exact resubmissions of a row,
+    and re-sends that differ only in the intake time, to trace where the
+    repeats that cleaning removes or keeps come from. All rows, keyless ones
+    included."""
+    return clean.repeat_sources(measurements(spark, folder), "source_file", "received_at")

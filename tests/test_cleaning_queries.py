@@ -34,6 +34,7 @@ QUERIES = {
     "target_correlation_ranking": cleaning.target_correlation_ranking,
     "top_correlated_pairs": cleaning.top_correlated_pairs,
     "clinic_label_balance": cleaning.clinic_label_balance,
+    "duplicate_resubmission_report": cleaning.duplicate_resubmission_report,
 }
 
 
