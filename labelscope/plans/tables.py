@@ -46,10 +46,15 @@ def clean_measurements(spark: SparkSession, folder: str, reuse: bool = False) ->
     """Measurement rows with a key, each whole-row duplicate once.
 
     With ``reuse`` the clean rows are written once and read back, for
-    callers that make more than one pass over them.
+    callers that make more than one pass over them; only the key, class and
+    feature columns are written (chosen after whole-row deduplication, so
+    rows differing in any column still count as distinct), which keeps
+    free-text and intake metadata out of the intermediate table.
     """
     rows = clean.clean_rows(measurements(spark, folder), schema.KEY)
-    return written(rows, "clean-rows") if reuse else rows
+    if not reuse:
+        return rows
+    return written(rows.select(schema.KEY, schema.CLASS, *features_of(rows)), "clean-rows")
 
 
 def labelled(df: DataFrame) -> DataFrame:
