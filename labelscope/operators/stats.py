@@ -13,12 +13,18 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from labelscope.functions.columns import nan_to_null
 
 
+def _clamp_unit(r: Column) -> Column:
+    """Clamp a correlation against rounding past +-1, keeping NULL as NULL
+    (``least`` and ``greatest`` skip NULLs, so they cannot be used bare)."""
+    return F.when(r.isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
+
+
 def _long(df: DataFrame, cols: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """``(*keep, feature, value)``: one row per input row and column, NaN as NULL.
 
@@ -85,7 +91,7 @@ def corr_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     r = F.when(
         F.col("i") == F.col("j"),
         F.when(F.col("sx") > 0, F.lit(1.0)),
-    ).otherwise(F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.try_divide(F.col("cov"), F.col("sx") * F.col("sy")))))
+    ).otherwise(_clamp_unit(F.try_divide(F.col("cov"), F.col("sx") * F.col("sy"))))
     a = F.element_at(names, F.col("i") + 1)
     b = F.element_at(names, F.col("j") + 1)
     both_orders = F.when(
@@ -112,15 +118,11 @@ def target_corr_rank(df: DataFrame, features: Sequence[str], target: str) -> Dat
     long = _long(df.select("*", y), [f for f in features if f != target], keep=["_y"])
     present = F.col("value").isNotNull() & F.col("_y").isNotNull()
     per_feature = long.groupBy("feature").agg(
-        F.greatest(
-            F.lit(-1.0),
-            F.least(
-                F.lit(1.0),
-                F.try_divide(
-                    F.covar_samp("value", "_y"),
-                    F.stddev_samp(F.when(present, F.col("value"))) * F.stddev_samp(F.when(present, F.col("_y"))),
-                ),
-            ),
+        _clamp_unit(
+            F.try_divide(
+                F.covar_samp("value", "_y"),
+                F.stddev_samp(F.when(present, F.col("value"))) * F.stddev_samp(F.when(present, F.col("_y"))),
+            )
         ).alias("r")
     )
     itself = df.select(y).agg(F.lit(target).alias("feature"), F.when(F.stddev_samp("_y") > 0, F.lit(1.0)).alias("r"))
