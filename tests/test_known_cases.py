@@ -95,3 +95,19 @@ def test_target_ranking_puts_a_constant_feature_last(spark):
     ranked = [(r.rank, r.feature, r.r) for r in target_corr_rank(df, ["x", "k"], "y").orderBy("rank").collect()]
     assert ranked[-1] == (3, "k", None)
     assert ranked[1] == (2, "y", 1.0)
+
+
+def test_constant_and_single_value_groups(spark):
+    from labelscope.operators.distributions import box_stats, class_histogram, class_kde
+
+    rows = [(1, "flat", 3.0), (2, "flat", 3.0), (3, "flat", 3.0), (4, "one", 7.0), (5, "spread", 1.0), (6, "spread", 2.0)]
+    df = spark.createDataFrame(rows, "id long, cls string, x double")
+    hist = {(r.cls, r.bin): r for r in class_histogram(df, "cls", ["x"], bins=5).collect()}
+    assert [k for k in hist if k[0] == "flat"] == [("flat", 1)]
+    flat = hist[("flat", 1)]
+    assert (flat.lo, flat.hi, flat.n_bin, flat.density) == (3.0, 3.0, 3, None)
+    assert sum(1 for k in hist if k[0] == "spread") == 5
+    kde_groups = {r.cls for r in class_kde(df, "cls", ["x"]).collect()}
+    assert kde_groups == {"spread"}
+    one = [r for r in box_stats(df, "cls", ["x"]).collect() if r.cls == "one"][0]
+    assert (one.n, one.q1, one.median, one.q3, one.whisker_lo, one.whisker_hi) == (1, 7.0, 7.0, 7.0, 7.0, 7.0)
