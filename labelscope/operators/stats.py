@@ -35,21 +35,30 @@ def _long(df: DataFrame, cols: Sequence[str], keep: Sequence[str] = ()) -> DataF
     return wide.unpivot(list(keep), list(cols), "feature", "value")
 
 
+def _every_feature(df: DataFrame, features: Sequence[str], stats: DataFrame) -> DataFrame:
+    """One row per feature even when the table is empty (the list is schema, not data)."""
+    names = df.sparkSession.createDataFrame([(f,) for f in features], "feature string")
+    return names.join(stats, "feature", "left")
+
+
 def describe_numeric(df: DataFrame, features: Sequence[str]) -> DataFrame:
     """``(feature, n, mean, stddev, min, max)``: non-NULL count, mean, sample
     standard deviation (NULL below two values) and range, as numbers."""
-    return _long(df, features).groupBy("feature").agg(
+    stats = _long(df, features).groupBy("feature").agg(
         F.count("value").alias("n"),
         F.avg("value").alias("mean"),
         F.stddev_samp("value").alias("stddev"),
         F.min("value").alias("min"),
         F.max("value").alias("max"),
     )
+    out = _every_feature(df, features, stats)
+    return out.select("feature", F.coalesce("n", F.lit(0)).cast("bigint").alias("n"), "mean", "stddev", "min", "max")
 
 
 def column_ranges(df: DataFrame, features: Sequence[str]) -> DataFrame:
     """``(feature, min, max)``: the global extremes, i.e. the fitted state of min-max scaling."""
-    return _long(df, features).groupBy("feature").agg(F.min("value").alias("min"), F.max("value").alias("max"))
+    stats = _long(df, features).groupBy("feature").agg(F.min("value").alias("min"), F.max("value").alias("max"))
+    return _every_feature(df, features, stats)
 
 
 def class_feature_means(df: DataFrame, label: str, features: Sequence[str]) -> DataFrame:

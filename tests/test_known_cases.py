@@ -111,3 +111,12 @@ def test_constant_and_single_value_groups(spark):
     assert kde_groups == {"spread"}
     one = [r for r in box_stats(df, "cls", ["x"]).collect() if r.cls == "one"][0]
     assert (one.n, one.q1, one.median, one.q3, one.whisker_lo, one.whisker_hi) == (1, 7.0, 7.0, 7.0, 7.0, 7.0)
+
+
+def test_summaries_of_an_empty_table_list_every_feature(spark):
+    from labelscope.operators.stats import column_ranges, describe_numeric
+
+    empty = spark.createDataFrame([], "x double, y double")
+    rows = sorted(tuple(r) for r in describe_numeric(empty, ["x", "y"]).collect())
+    assert rows == [("x", 0, None, None, None, None), ("y", 0, None, None, None, None)]
+    assert sorted(tuple(r) for r in column_ranges(empty, ["x", "y"]).collect()) == [("x", None, None), ("y", None, None)]
