@@ -74,3 +74,29 @@ def test_command_line_lists_and_runs_a_job(spark, small_dir, tmp_path, capsys):
     out = str(tmp_path / "rank")
     jobs()["target_correlation_ranking"](spark, small_dir).write.parquet(out)
     assert spark.read.parquet(out).count() == 31
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "duplicate_check",
+        "describe_numeric",
+        "corr_matrix",
+        "target_correlation_ranking",
+        "class_histogram",
+        "class_kde",
+        "box_stats",
+        "swarm_layout",
+        "feature_drift_by_clinic",
+        "compare_models",
+        "roc_curve",
+        "intake_csv_to_parquet",
+        "intake_quality_report",
+    ],
+)
+def test_plans_stay_in_the_jvm(spark, small_dir, capsys, name):
+    from labelscope.plans.catalog import jobs
+
+    jobs()[name](spark, small_dir).explain()
+    plan = capsys.readouterr().out
+    assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan and "PythonUDF" not in plan
