@@ -32,7 +32,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from labelscope.functions.columns import rank_block
-from labelscope.operators.joins import lookup_join, materialise_small
+from labelscope.operators.joins import MAX_BROADCAST_SKETCH_ROWS, lookup_join, materialise_small
 
 METRICS = ("f1", "accuracy", "recall", "precision", "auc")
 
@@ -103,7 +103,7 @@ def _blocked(counts: DataFrame, groups: Sequence[str], blocks: int, accuracy: in
         F.percentile_approx("_score", F.array(*[F.lit(c) for c in cuts]), accuracy).alias("_bounds")
     )
     # One row of `blocks - 1` doubles per group: broadcast only for few groups.
-    tagged = lookup_join(counts, bounds, groups, max_broadcast_rows=20_000)
+    tagged = lookup_join(counts, bounds, groups, max_broadcast_rows=MAX_BROADCAST_SKETCH_ROWS)
     if search_tree:
         block = rank_block("_score", "_bounds", blocks - 1)
     else:

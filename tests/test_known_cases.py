@@ -120,3 +120,14 @@ def test_summaries_of_an_empty_table_list_every_feature(spark):
     rows = sorted(tuple(r) for r in describe_numeric(empty, ["x", "y"]).collect())
     assert rows == [("x", 0, None, None, None, None), ("y", 0, None, None, None, None)]
     assert sorted(tuple(r) for r in column_ranges(empty, ["x", "y"]).collect()) == [("x", None, None), ("y", None, None)]
+
+
+def test_lookup_join_falls_back_to_a_shuffle_join(spark):
+    from labelscope.operators.joins import lookup_join
+
+    big = spark.createDataFrame([(i % 7, float(i)) for i in range(100)], "g long, v double")
+    small = spark.createDataFrame([(g, g * 10.0) for g in range(7)], "g long, w double")
+    broadcast = sorted(tuple(r) for r in lookup_join(big, small, ["g"]).collect())
+    shuffled = lookup_join(big, small, ["g"], max_broadcast_rows=0)
+    assert sorted(tuple(r) for r in shuffled.collect()) == broadcast
+    assert len(broadcast) == 100
