@@ -68,3 +68,4 @@ def test_intake_job_counts_and_rerun_replaces_output(spark, mid_dir, tmp_path):
     assert first == second
     assert spark.read.parquet(first.clean_path).count() == first.n_distinct_rows
     assert spark.read.parquet(first.reject_path).count() == first.n_null_keys
+    assert first.n_duplicates == first.n_rows - first.n_null_keys - first.n_distinct_rows >= 0
