@@ -13,6 +13,7 @@ from labelscope.plans.catalog import jobs
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the command line, run the job and write its result; returns the exit code."""
     table = jobs()
     parser = argparse.ArgumentParser(prog="labelscope", description="Run a labelscope job on Spark.")
     parser.add_argument("job", nargs="?", choices=sorted(table), help="job to run")

@@ -16,6 +16,7 @@ Job = Callable[[SparkSession, str], DataFrame]
 
 
 def jobs() -> dict[str, Job]:
+    """Every batch job by name."""
     return {
         # Cleaning and checks
         "row_count": cleaning.row_count,
