@@ -231,6 +231,32 @@ def roc_curve(
     )
 
 
+def score_calibration(
+    scored: DataFrame,
+    groups: Sequence[str],
+    label: str = "label",
+    score: str = "score",
+    bins: int = 10,
+    accuracy: int = 10000,
+) -> DataFrame:
+    """``(*groups, bin, n, mean_score, positive_rate)``: scores cut into
+    ``bins`` equal-count bins at sketched quantiles (bin 1 lowest), with the
+    observed share of positives in each, to judge whether scores read as
+    probabilities. Bins are found by a compiled search over the cut points;
+    no group is gathered in one task.
+    """
+    groups = list(groups)
+    cuts = F.array(*[F.lit(i / bins) for i in range(1, bins)])
+    bounds = scored.groupBy(*groups).agg(F.percentile_approx(score, cuts, accuracy).alias("_bounds"))
+    tagged = lookup_join(scored.select(*groups, label, score), bounds, groups, max_broadcast_rows=MAX_BROADCAST_SKETCH_ROWS)
+    binned = tagged.select(*groups, label, score, (rank_block(score, "_bounds", bins - 1) + 1).alias("bin"))
+    return binned.groupBy(*groups, "bin").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.avg(score).alias("mean_score"),
+        F.avg(F.col(label).cast("double")).alias("positive_rate"),
+    ).withColumn("bin", F.col("bin").cast("int"))
+
+
 def evaluate_models(
     scored: DataFrame,
     groups: Sequence[str],

@@ -66,6 +66,7 @@ def jobs() -> dict[str, Job]:
         "best_model": evaluation.best_model,
         "roc_auc": evaluation.roc_auc,
         "roc_curve": evaluation.roc_curve,
+        "score_calibration": evaluation.score_calibration,
         "confusion_counts": evaluation.confusion_counts,
         # Intake
         "intake_quality_report": intake.intake_quality_report,

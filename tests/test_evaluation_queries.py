@@ -103,3 +103,20 @@ def test_roc_curve_is_monotone_and_its_area_matches_the_auc(spark, mid_dir):
         assert fpr[-1] == pytest.approx(1.0) and tpr[-1] == pytest.approx(1.0)
         area = sum((fpr[i] - fpr[i - 1]) * (tpr[i] + tpr[i - 1]) / 2 for i in range(1, len(fpr)))
         assert area == pytest.approx(exact[key], abs=0.01)
+
+
+def test_score_calibration_bins_cover_every_row_in_score_order(spark, mid_dir):
+    from pyspark.sql import functions as F
+
+    sizes = {(r.run_id, r.algorithm): r.n for r in jobs.scores(spark, mid_dir).groupBy("run_id", "algorithm").agg(F.count(F.lit(1)).alias("n")).collect()}
+    bins = {}
+    for r in evaluation.score_calibration(jobs.scores(spark, mid_dir), ["run_id", "algorithm"]).collect():
+        bins.setdefault((r.run_id, r.algorithm), []).append((r.bin, r.n, r.mean_score, r.positive_rate))
+    assert bins.keys() == sizes.keys()
+    for key, rows in bins.items():
+        rows.sort()
+        assert sum(n for _, n, _, _ in rows) == sizes[key]
+        assert all(1 <= b <= 10 for b, _, _, _ in rows)
+        means = [m for _, _, m, _ in rows]
+        assert means == sorted(means)
+        assert all(0.0 <= p <= 1.0 for _, _, _, p in rows)
