@@ -131,3 +131,18 @@ def test_lookup_join_falls_back_to_a_shuffle_join(spark):
     shuffled = lookup_join(big, small, ["g"], max_broadcast_rows=0)
     assert sorted(tuple(r) for r in shuffled.collect()) == broadcast
     assert len(broadcast) == 100
+
+
+def test_vector_assembly_refuses_missing_values(spark):
+    from labelscope.operators.features import assemble_vector
+
+    df = spark.createDataFrame([(1.0, None)], "a double, b double")
+    with pytest.raises(Exception):
+        assemble_vector(df, ["a", "b"], "v").collect()
+
+
+def test_stock_indexer_orders_by_falling_frequency(spark):
+    from labelscope.operators.features import index_label
+
+    df = spark.createDataFrame([(1,), (1,), (0,), (1,)], "v int")
+    assert {r.v: r.label for r in index_label(df, "v").collect()} == {1: 0.0, 0: 1.0}
