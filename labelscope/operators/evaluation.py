@@ -92,14 +92,19 @@ def _score_counts(scored: DataFrame, groups: Sequence[str], label: str, score: s
     )
 
 
-def _blocked(counts: DataFrame, groups: Sequence[str], blocks: int, accuracy: int, search_tree: bool = True) -> DataFrame:
+def _blocked(
+    counts: DataFrame, groups: Sequence[str], blocks: int, accuracy: int, search_tree: bool = True, rows: DataFrame | None = None
+) -> DataFrame:
     """Tag each distinct score with an order-preserving block number per group.
 
     ``search_tree`` finds the block by a compiled binary search (for a few
-    hundred blocks); otherwise by counting the bounds below the score.
+    hundred blocks); otherwise by counting the bounds below the score. Blocks
+    hold about equally many distinct scores, or, given ``rows`` with a
+    ``_score`` each, equally many rows: a heavily tied score is then a bound
+    itself and shares its block with no other such score.
     """
     cuts = [i / blocks for i in range(1, blocks)]
-    bounds = counts.groupBy(*groups).agg(
+    bounds = (counts if rows is None else rows).groupBy(*groups).agg(
         F.percentile_approx("_score", F.array(*[F.lit(c) for c in cuts]), accuracy).alias("_bounds")
     )
     # One row of `blocks - 1` doubles per group: broadcast only for few groups.
@@ -191,7 +196,9 @@ def roc_auc_binned(
     tied score, so the error is at most half the largest bin's share (about
     ``0.5 / bins``). No window ever sees more than ``bins`` rows per group.
     """
-    tagged = _blocked(_score_counts(scored, groups, label, score), groups, bins, accuracy, search_tree=False)
+    tagged = _blocked(
+        _score_counts(scored, groups, label, score), groups, bins, accuracy, search_tree=False, rows=scored.withColumn("_score", F.col(score))
+    )
     per_block = _negatives_before_block(tagged, groups)
     credit = F.col("_pos_block") * (F.col("_neg_before") + F.lit(0.5) * F.col("_neg_block"))
     return _auc_from(per_block.withColumn("_credit", credit), groups, "_pos_block", "_neg_block")
@@ -213,7 +220,9 @@ def roc_curve(
     (1, 1). Windows see one row per bin, never scored rows.
     """
     groups = list(groups)
-    tagged = _blocked(_score_counts(scored, groups, label, score), groups, bins, accuracy, search_tree=False)
+    tagged = _blocked(
+        _score_counts(scored, groups, label, score), groups, bins, accuracy, search_tree=False, rows=scored.withColumn("_score", F.col(score))
+    )
     per_bin = tagged.groupBy(*groups, "_block").agg(
         F.min("_score").alias("threshold"), F.sum("_pos").alias("_p"), F.sum("_neg").alias("_q")
     )

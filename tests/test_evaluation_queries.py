@@ -120,3 +120,11 @@ def test_score_calibration_bins_cover_every_row_in_score_order(spark, mid_dir):
         means = [m for _, _, m, _ in rows]
         assert means == sorted(means)
         assert all(0.0 <= p <= 1.0 for _, _, _, p in rows)
+
+
+def test_binned_auc_with_two_heavily_tied_neighbours(spark):
+    rows = [("g", float(k % 2), k / 10_000) for k in range(10_000)]
+    rows += [("g", 0.0, 0.50001)] * 20_000 + [("g", 1.0, 0.50002)] * 20_000
+    df = spark.createDataFrame(rows, "g string, label double, score double")
+    exact = evaluation.roc_auc(df, ["g"]).first().auc
+    assert abs(evaluation.roc_auc_binned(df, ["g"]).first().auc - exact) <= 0.01
