@@ -31,13 +31,14 @@ def main(argv: list[str] | None = None) -> int:
     if not args.data or not args.out:
         parser.error("--data and --out are required to run a job")
 
-    from labelscope.session import build_session
+    from labelscope.session import build_session, remove_fresh_folders
     from labelscope.sources.files import parquet_sink
 
     spark = build_session(app_name=f"labelscope-{args.job}", master=args.master)
     try:
         parquet_sink(table[args.job](spark, args.data), args.out, mode="overwrite" if args.overwrite else "errorifexists")
     finally:
+        remove_fresh_folders(spark)
         spark.stop()
     return 0
 

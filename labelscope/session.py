@@ -15,16 +15,21 @@ import uuid
 from pyspark.sql import SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
+_made: list[str] = []
 
 
-def build_session(app_name: str = "labelscope", master: str | None = None, partitions: int = 8) -> SparkSession:
-    """A session with the settings the jobs assume: UTC, AQE on, UI off."""
+def build_session(app_name: str = "labelscope", master: str | None = None, partitions: int | None = None) -> SparkSession:
+    """A session with the settings the jobs assume: UTC, AQE on, UI off.
+
+    The number of shuffle partitions is left to the cluster unless given.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
+    if partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(partitions))
     return (
         builder.config("spark.sql.session.timeZone", "UTC")
-        .config("spark.sql.shuffle.partitions", str(partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.ui.enabled", "false")
@@ -54,4 +59,18 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
     """A new, not yet existing path under the checkpoint root, named for its use."""
-    return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+    path = f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+    _made.append(path)
+    return path
+
+
+def remove_fresh_folders(spark: SparkSession) -> None:
+    """Delete every folder that ``fresh_folder`` named in this process, once results no longer read them."""
+    while _made:
+        path = spark._jvm.org.apache.hadoop.fs.Path(_made.pop())
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def lasting_root(spark: SparkSession) -> str:
+    """The shared folder as configured: unlike ``checkpoint_root``, the same for every application."""
+    return (spark.conf.get(CHECKPOINT_KEY, None) or checkpoint_root(spark)).rstrip("/")
