@@ -100,7 +100,6 @@ ALGORITHMS: dict[str, Algorithm] = {
         "RandomForest",
         _random_forest,
         _grid(featureSubsetStrategy=["all", "onethird", "sqrt", "log2"], maxDepth=[2, 5, 10]),
-        score_from="probability",
     ),
 }
 

@@ -34,8 +34,8 @@ from labelscope.operators.features import (
     standardize,
     train_test_split,
 )
-from labelscope.plans.tables import clean_measurements, features_of, finish, labelled
-from labelscope.session import checkpoint_root
+from labelscope.plans.tables import clean_measurements, features_of, finish, labelled, measurements
+from labelscope.session import checkpoint_root, lasting_root
 
 ROWS_PER_TRAINING_PARTITION = 1_000_000
 
@@ -95,12 +95,13 @@ def _complete(spark: SparkSession, folder: str) -> tuple[DataFrame, list[str]]:
 
 
 def assemble_vector_query(spark: SparkSession, folder: str) -> DataFrame:
-    """The 30 features of each complete row packed in table order."""
+    """The 30 features of each complete row packed in table order, as stored."""
     from pyspark.ml.functions import vector_to_array
 
-    complete, features = _complete(spark, folder)
-    packed = assemble_vector(complete, features, "vec")
-    return finish(packed.select(schema.KEY, vector_to_array("vec").alias("features")))
+    df = clean_measurements(spark, folder)
+    features = features_of(df)
+    packed = assemble_vector(clean.complete_rows(df, features), features, "vec")
+    return packed.select(schema.KEY, vector_to_array("vec").alias("features"))
 
 
 def standardize_query(spark: SparkSession, folder: str) -> DataFrame:
@@ -166,9 +167,16 @@ class ModelStore:
 
     @classmethod
     def for_data(cls, spark: SparkSession, folder: str) -> ModelStore:
-        """The store for one data folder, under the shared checkpoint root."""
-        tag = hashlib.sha1(folder.rstrip("/").encode()).hexdigest()[:16]
-        return cls(spark, f"{checkpoint_root(spark)}/model-store-{tag}")
+        """The store for one data folder as it is now, in the shared folder that outlasts the application.
+
+        Its name covers the names, sizes and times of the measurement files,
+        so changed data gets a store of its own and everything is refitted.
+        """
+        file = F.xxhash64("_metadata.file_path", "_metadata.file_size", F.col("_metadata.file_modification_time").cast("string"))
+        files = measurements(spark, folder).select(file.alias("file")).distinct()
+        state = files.agg(F.count("*"), F.bit_xor("file")).first()
+        tag = hashlib.sha1(f"{folder.rstrip('/')}|{state[0]}|{state[1]}".encode()).hexdigest()[:16]
+        return cls(spark, f"{lasting_root(spark)}/model-store-{tag}")
 
     def path(self, *parts: str) -> str:
         return "/".join([self.root, *parts])
@@ -238,17 +246,21 @@ class ModelStore:
         """
         from concurrent.futures import ThreadPoolExecutor
 
+        from pyspark.ml.functions import vector_to_array
+
         names = [n for n in (algorithms or list(models.ALGORITHMS)) if not self._done(n)]
         if not names:
             return
         prepared = self._prepared(rows)
         checkpoint_root(self.spark)
-        train = prepared.where(F.col("split") == "train").checkpoint(eager=True)
+        train = prepared.where(F.col("split") == "train")
         # Size partitions to the data: every fit makes many passes, and each
         # pass costs one task per partition, so small training sets should not
         # be spread thin while large ones keep about a million rows per task.
+        # Forests sample rows by their place, so places are fixed: by key, then value.
         parts = max(1, -(-train.count() // ROWS_PER_TRAINING_PARTITION))
-        train = train.coalesce(parts).cache()
+        ordered = train.repartition(parts, schema.KEY).sortWithinPartitions(schema.KEY, "label", vector_to_array("features"))
+        train = ordered.checkpoint(eager=True).cache()
         try:
             with ThreadPoolExecutor(max_workers=len(names)) as pool:
                 list(pool.map(lambda n: self._tune_and_save(prepared, train, n, parallelism), names))
@@ -266,7 +278,8 @@ class ModelStore:
 def trained_store(spark: SparkSession, folder: str, algorithms=None) -> ModelStore:
     """The model store of a data folder with the given algorithms (default all) trained."""
     store = ModelStore.for_data(spark, folder)
-    store.ensure_all(complete_labelled(spark, folder), algorithms)
+    if any(not store._done(name) for name in algorithms or models.ALGORITHMS):
+        store.ensure_all(complete_labelled(spark, folder), algorithms)
     return store
 
 
