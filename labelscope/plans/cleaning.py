@@ -189,8 +189,8 @@ def describe_numeric(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def column_ranges(spark: SparkSession, folder: str) -> DataFrame:
-    """Global minimum and maximum of every feature on clean rows."""
-    df = clean_measurements(spark, folder)
+    """Global minimum and maximum of every feature on keyed rows; repeated rows can't change them."""
+    df = clean.drop_null_keys(measurements(spark, folder), schema.KEY)
     return finish(stats.column_ranges(df, features_of(df)))
 
 

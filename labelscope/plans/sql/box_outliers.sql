@@ -7,7 +7,7 @@ vals AS (SELECT id, diagnosis AS cls, feature, raw AS v FROM long WHERE diagnosi
 srt AS (SELECT cls, feature, count(*) AS n, list_sort(list(v)) AS vs FROM vals GROUP BY cls, feature),
 q AS (SELECT cls, feature, (CASE WHEN ceil((0.25 * (n - 1)))::BIGINT = floor((0.25 * (n - 1)))::BIGINT OR vs[floor((0.25 * (n - 1)))::BIGINT + 1] = vs[ceil((0.25 * (n - 1)))::BIGINT + 1] THEN vs[floor((0.25 * (n - 1)))::BIGINT + 1] ELSE (ceil((0.25 * (n - 1)))::BIGINT - (0.25 * (n - 1))) * vs[floor((0.25 * (n - 1)))::BIGINT + 1] + ((0.25 * (n - 1)) - floor((0.25 * (n - 1)))::BIGINT) * vs[ceil((0.25 * (n - 1)))::BIGINT + 1] END) AS q1, (CASE WHEN ceil((0.75 * (n - 1)))::BIGINT = floor((0.75 * (n - 1)))::BIGINT OR vs[floor((0.75 * (n - 1)))::BIGINT + 1] = vs[ceil((0.75 * (n - 1)))::BIGINT + 1] THEN vs[floor((0.75 * (n - 1)))::BIGINT + 1] ELSE (ceil((0.75 * (n - 1)))::BIGINT - (0.75 * (n - 1))) * vs[floor((0.75 * (n - 1)))::BIGINT + 1] + ((0.75 * (n - 1)) - floor((0.75 * (n - 1)))::BIGINT) * vs[ceil((0.75 * (n - 1)))::BIGINT + 1] END) AS q3 FROM srt),
 f AS (SELECT cls, feature, q1 - 1.5 * (q3 - q1) AS lo, q3 + 1.5 * (q3 - q1) AS hi FROM q)
-SELECT id, cls, feature, list_transform([v], lambda x: CASE WHEN x IS NULL OR isnan(x) OR isinf(x) THEN x WHEN abs(x) < 1e-15 THEN 0.0 WHEN floor(log10(abs(x))) <= 5 THEN floor(x * pow(10, 5 - floor(log10(abs(x)))) + 0.5) / pow(10, 5 - floor(log10(abs(x)))) ELSE floor(x / pow(10, floor(log10(abs(x))) - 5) + 0.5) * pow(10, floor(log10(abs(x))) - 5) END)[1] AS value,
+SELECT id, cls, feature, v AS value,
        CASE WHEN v < lo THEN 'low' ELSE 'high' END AS side
 FROM vals JOIN f USING (cls, feature)
 WHERE v < lo OR v > hi
