@@ -101,7 +101,9 @@ def filtered(docs: DataFrame, sample_rows: int = 1000, id_col: str = "doc_id", t
     """
     tests = rules()
     at = F.xxhash64(F.col(id_col).cast("string"), F.col(text_col).cast("string"))
-    sample = written(measured(docs.orderBy(at).limit(sample_rows), id_col, text_col), "rule-sample")
+    # Written before it is measured: only then does each task send its own first rows, not its whole texts.
+    drawn = written(docs.select(id_col, text_col).orderBy(at).limit(sample_rows), "rule-sample")
+    sample = written(measured(drawn, id_col, text_col), "rule-sample")
     cascade = F.lit(True)
     for name in reversed(rule_order(sample, tests)):
         cascade = F.when(tests[name], F.lit(False)).otherwise(cascade)
