@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from labelscope.functions.columns import binary_label, nan_to_null, stack_columns
@@ -235,3 +235,19 @@ def repeat_sources(df: DataFrame, source: str, arrival: str) -> DataFrame:
         (F.sum("_rows") - F.sum("_distinct")).cast("bigint").alias("n_exact_repeats"),
         (F.sum("_distinct") - F.count(F.lit(1))).cast("bigint").alias("n_resends"),
     )
+
+
+def contradictions(df: DataFrame, measures: Sequence[str]) -> Column:
+    """The measures whose worst value lies below their mean: an array of (measure, mean_value, worst_value).
+
+    The worst value averages the three largest nuclei, so it can't be the
+    smaller one. A measure with a missing or NaN value isn't judged.
+    """
+    found = F.array(*[F.struct(F.lit(m).alias("measure"), F.col(f"{m}_mean").alias("mean_value"), F.col(f"{m}_worst").alias("worst_value")) for m in measures])
+    return F.filter(found, lambda x: ~F.isnan(x["mean_value"]) & (x["worst_value"] < x["mean_value"]))
+
+
+def latest_records(df: DataFrame, key: str, latest: Sequence[str]) -> DataFrame:
+    """One row per key: the greatest by the ``latest`` columns, then by all columns in table order (NULL lowest)."""
+    newest = df.groupBy(key).agg(F.max(F.struct(*[F.col(c).alias(f"_{k}") for k, c in enumerate(latest)], F.struct(*df.columns).alias("row"))).alias("top"))
+    return newest.select("top.row.*")

@@ -318,3 +318,31 @@ def best_models(metrics: DataFrame, within: Sequence[str], name: str = "algorith
     order = Window.partitionBy(*within).orderBy(F.col("f1").desc(), F.col("auc").desc_nulls_last(), F.col(name))
     ranked = metrics.withColumn("_rank", F.row_number().over(order))
     return ranked.where(F.col("_rank") == 1).drop("_rank")
+
+
+def sensitivity_threshold(
+    scored: DataFrame, groups: Sequence[str], percent: int = 95, label: str = "label", score: str = "score"
+) -> DataFrame:
+    """``(*groups, threshold, n_flagged, sensitivity, specificity)``: the highest
+    score that, with all above it, holds ``percent`` % of the positives.
+
+    Groups without a positive give no row; specificity is NULL without
+    negatives. NaN counts as the highest score.
+    """
+    groups = list(groups)
+    counts = scored.groupBy(*groups, F.col(score).alias("_score")).agg(
+        F.count("*").alias("_n"), F.count_if(F.col(label) == 1.0).alias("_pos"), F.count_if(F.col(label) == 0.0).alias("_neg")
+    )
+    positives = counts.where("_pos > 0")
+    from_top = Window.partitionBy(*groups).orderBy(F.col("_score").desc())
+    caught = F.sum("_pos").over(from_top.rowsBetween(Window.unboundedPreceding, 0))
+    enough = 100 * F.col("_caught") >= percent * F.col("_all")
+    limits = positives.withColumns({"_caught": caught, "_all": F.sum("_pos").over(Window.partitionBy(*groups))})
+    limits = limits.where(enough).groupBy(*groups).agg(F.max("_score").alias("threshold"))
+    flagged = F.col("_score") >= F.col("threshold")
+    share = lambda c, of: F.try_divide(F.sum(F.when(c, F.col(of)).otherwise(0)), F.sum(of))
+    return counts.join(limits, groups).groupBy(*groups, "threshold").agg(
+        F.sum(F.when(flagged, F.col("_n")).otherwise(0)).alias("n_flagged"),
+        share(flagged, "_pos").alias("sensitivity"),
+        share(~flagged, "_neg").alias("specificity"),
+    )

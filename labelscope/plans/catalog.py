@@ -67,6 +67,9 @@ def jobs() -> dict[str, Job]:
         "roc_auc": evaluation.roc_auc,
         "roc_curve": evaluation.roc_curve,
         "score_calibration": evaluation.score_calibration,
+        "screening_threshold": evaluation.screening_threshold,
+        "impossible_measurements": cleaning.impossible_measurements,
+        "curated_training_table": cleaning.curated_training_table,
         "confusion_counts": evaluation.confusion_counts,
         # Intake
         "intake_quality_report": intake.intake_quality_report,

@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labelscope import schema
-from labelscope.operators import clean, stats
+from labelscope.functions.columns import nan_to_null
+from labelscope.operators import clean, distributions, stats
+from labelscope.operators.features import train_test_split
 from labelscope.plans.tables import (
     FEATURE_DICTIONARY,
     clean_measurements,
@@ -20,6 +22,7 @@ from labelscope.plans.tables import (
     finish,
     labelled,
     measurements,
+    written,
 )
 from labelscope.session import fresh_folder
 from labelscope.sources.files import cache_table, parquet_scan, parquet_sink, read_table
@@ -259,3 +262,42 @@ def duplicate_resubmission_report(spark: SparkSession, folder: str) -> DataFrame
     repeats that cleaning removes or keeps come from. All rows, keyless ones
     included."""
     return clean.repeat_sources(measurements(spark, folder), "source_file", "received_at")
+
+
+def impossible_measurements(spark: SparkSession, folder: str) -> DataFrame:
+    """Measurements that contradict each other: the mean of the three largest nuclei below the mean of all.
+
+    Clean rows with a finding go to a quarantine table and the others to a
+    table of their own, before one typing error stretches a scaled feature.
+    """
+    rows = clean_measurements(spark, folder)
+    measures = [f.removesuffix("_worst") for f in features_of(rows) if f.endswith("_worst")]
+    judged = written(rows.withColumn("_found", clean.contradictions(rows, measures)), "judged-rows")
+    suspect = F.size("_found") > 0
+    written(judged.where(suspect).drop("_found"), "quarantined-contradictions")
+    written(judged.where(~suspect).drop("_found"), "consistent-rows")
+    return judged.where(suspect).select("id", "source_file", F.inline("_found"))
+
+
+def curated_training_table(spark: SparkSession, folder: str) -> DataFrame:
+    """One record per patient with a repaired class and no missing measurement.
+
+    The newest record of each patient counts. Missing features get the median
+    of the training rows, so held-out rows never influence training. Rows
+    without a key or a readable class go to tables of their own.
+    """
+    rows = measurements(spark, folder)
+    features = features_of(rows)
+    written(clean.null_key_rows(rows, schema.KEY), "rejected-keyless")
+    keyed = clean.drop_null_keys(rows, schema.KEY)
+    text = F.lower(F.trim(schema.CLASS))
+    label = F.when(text.isin("m", "malignant"), 1).when(text.isin("b", "benign"), 0)
+    written(keyed.where(label.isNull()), "quarantined-class")
+    newest = clean.latest_records(keyed.where(label.isNotNull()), schema.KEY, ["measured_at", "received_at"])
+    kept = newest.select(schema.KEY, label.alias(schema.LABEL), *[nan_to_null(f).alias(f) for f in features])
+    kept = written(train_test_split(kept, schema.KEY), "newest-records")
+    cells = F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f).alias("value")) for f in features])
+    values = kept.where("split = 'train'").select(F.inline(cells)).where("value IS NOT NULL")
+    medians = {r["feature"]: r["q"][0] for r in distributions.exact_quantiles(values, ["feature"], [0.5]).collect()}
+    filled = [F.coalesce(F.col(f), F.lit(medians.get(f)).cast("double")).alias(f) for f in features]
+    return kept.select(schema.KEY, "split", schema.LABEL, *filled)
