@@ -161,7 +161,9 @@ def fit_additive(x: np.ndarray, y: np.ndarray, rounds: int = 150, rate: float =
 def train_quality(docs: DataFrame, labels: DataFrame, rows_per_class: int = 4000) -> AdditiveModel:
     """Fit on at most ``rows_per_class`` texts of either class (``labels`` has doc_id and quality)."""
     sample = labelled_sample(docs, labels, "quality", rows_per_class)
-    x = text_features(pa.array([t for t, _ in sample], pa.string()))
+    texts = pa.record_batch([pa.array([t for t, _ in sample], pa.string())], ["text"])
+    parts = [text_features(part.column("text")) for part in chunks(iter([texts]), limit=500_000)]
+    x = np.concatenate([np.zeros((0, len(FEATURES))), *parts])
     return fit_additive(x, np.array([k for _, k in sample], float))
 
 
