@@ -139,7 +139,8 @@ def without_repeats(docs: DataFrame, window: int = 35, id_col: str = "doc_id", t
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.xxhash64(F.coalesce(text, F.lit(""))).alias("at"), text.alias("text"))
     found = written(_travelling(rows, window), "super-kmers")
     buckets = found.groupBy("bucket").agg(F.count("*").alias("n"), (F.min("body") != F.max("body")).alias("differ")).where("n > 1").drop("n")
-    shared = written(found.join(buckets, "bucket"), "shared-super-kmers")
+    # Written first: a join that shares its exchange with the aggregation can't split a hot bucket.
+    shared = written(found.join(written(buckets, "buckets"), "bucket"), "shared-super-kmers")
 
     one = F.min(F.struct("id", "at", "first", "windows")).alias("one")
     different = shared.where("differ").groupBy("bucket", "body").agg(F.count("*").alias("copies"), one)
@@ -151,7 +152,7 @@ def without_repeats(docs: DataFrame, window: int = 35, id_col: str = "doc_id", t
 
     whole = F.expr("shiftleft(1L, int(windows)) - 1")
     alike = shared.where("NOT differ").select("id", "at", "first", whole.alias("mask"))
-    spans = alike.union(shared.where("differ").join(masks, ["bucket", "body"]).select("id", "at", "first", "mask"))
+    spans = alike.union(shared.where("differ").join(written(masks, "masks"), ["bucket", "body"]).select("id", "at", "first", "mask"))
     spans = spans.distinct().groupBy("id", "at").agg(F.collect_list(F.struct("first", "mask")).alias("spans"))
     return _cleaned(_joined(rows, spans, "left"), window)
 
