@@ -31,6 +31,7 @@ def main(argv: list[str] | None = None) -> int:
     if not args.data or not args.out:
         parser.error("--data and --out are required to run a job")
 
+    from labelscope.operators.joins import release_small
     from labelscope.session import build_session, remove_fresh_folders
     from labelscope.sources.files import parquet_sink
 
@@ -38,6 +39,7 @@ def main(argv: list[str] | None = None) -> int:
     try:
         parquet_sink(table[args.job](spark, args.data), args.out, mode="overwrite" if args.overwrite else "errorifexists")
     finally:
+        release_small()
         remove_fresh_folders(spark)
         spark.stop()
     return 0

@@ -91,6 +91,15 @@ def rank_block(value: str | Column, bounds: str | Column, n_bounds: int) -> Colu
     return search(0, n_bounds)
 
 
+def rank_in(value: str | Column, bounds: str | Column, n_bounds: int) -> Column:
+    """As ``rank_block``, for any number of bounds: a binary search in steps
+    that halve, so the expression stays small however many there are."""
+    v = F.col(value) if isinstance(value, str) else value
+    b = F.col(bounds) if isinstance(bounds, str) else bounds
+    steps = F.array(*[F.lit(1 << k) for k in reversed(range(n_bounds.bit_length()))])
+    return F.aggregate(steps, F.lit(0), lambda at, step: F.when(F.get(b, at + step - 1) < v, at + step).otherwise(at))
+
+
 def stack_columns(
     names: Sequence[str],
     fields: dict[str, str],

@@ -20,8 +20,9 @@ that group in one task, so the running sum is blocked: scores are first
 collapsed to distinct values with their positive and negative counts, each
 group's distinct scores are cut into order-preserving blocks at approximate
 quantiles, blocks get their offsets from a small per-block table, and the
-exact running sum only runs inside a block. A group holding a third of all
-rows is thereby spread over ``blocks`` tasks.
+exact running sum only runs inside a block. The number of blocks grows with
+the largest group, so a group holding a third of all rows is spread over many
+tasks.
 """
 
 from __future__ import annotations
@@ -31,8 +32,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from labelscope.functions.columns import rank_block
-from labelscope.operators.joins import MAX_BROADCAST_SKETCH_ROWS, lookup_join, materialise_small
+from labelscope.functions.columns import rank_in
+from labelscope.operators.joins import MAX_BROADCAST_SKETCH_ROWS, lookup_join
 
 METRICS = ("f1", "accuracy", "recall", "precision", "auc")
 
@@ -92,28 +93,24 @@ def _score_counts(scored: DataFrame, groups: Sequence[str], label: str, score: s
     )
 
 
-def _blocked(
-    counts: DataFrame, groups: Sequence[str], blocks: int, accuracy: int, search_tree: bool = True, rows: DataFrame | None = None
-) -> DataFrame:
-    """Tag each distinct score with an order-preserving block number per group.
+def _marked(scored: DataFrame, groups: Sequence[str], label: str, score: str) -> DataFrame:
+    """Each row's score, with 1 in ``_pos`` or ``_neg``."""
+    one = lambda value: F.when(F.col(label) == value, F.lit(1)).otherwise(F.lit(0)).cast("long")
+    return scored.select(*groups, F.col(score).alias("_score"), one(1.0).alias("_pos"), one(0.0).alias("_neg"))
+
+
+def _blocked(counts: DataFrame, groups: Sequence[str], blocks: int, accuracy: int) -> DataFrame:
+    """Tag each row of ``counts`` with an order-preserving block number per group.
 
-    ``search_tree`` finds the block by a compiled binary search (for a few
-    hundred blocks); otherwise by counting the bounds below the score. Blocks
-    hold about equally many distinct scores, or, given ``rows`` with a
-    ``_score`` each, equally many rows: a heavily tied score is then a bound
+    Blocks hold about equally many rows of ``counts``, and equal scores share
+    a block. Where every scored row counts, a heavily tied score is a bound
     itself and shares its block with no other such score.
     """
     cuts = [i / blocks for i in range(1, blocks)]
-    bounds = (counts if rows is None else rows).groupBy(*groups).agg(
-        F.percentile_approx("_score", F.array(*[F.lit(c) for c in cuts]), accuracy).alias("_bounds")
-    )
+    bounds = counts.groupBy(*groups).agg(F.percentile_approx("_score", F.array(*[F.lit(c) for c in cuts]), accuracy).alias("_bounds"))
     # One row of `blocks - 1` doubles per group: broadcast only for few groups.
-    tagged = lookup_join(counts, bounds, groups, max_broadcast_rows=MAX_BROADCAST_SKETCH_ROWS)
-    if search_tree:
-        block = rank_block("_score", "_bounds", blocks - 1)
-    else:
-        block = F.size(F.filter("_bounds", lambda b: b < F.col("_score")))
-    return tagged.select(*groups, "_score", "_pos", "_neg", block.alias("_block"))
+    tagged = lookup_join(counts, bounds, groups, max_broadcast_rows=MAX_BROADCAST_SKETCH_ROWS, match_nulls=True)
+    return tagged.select(*groups, "_score", "_pos", "_neg", rank_in("_score", "_bounds", blocks - 1).alias("_block"))
 
 
 def _negatives_before_block(tagged: DataFrame, groups: Sequence[str]) -> DataFrame:
@@ -135,51 +132,28 @@ def _auc_from(contrib: DataFrame, groups: Sequence[str], pos: str, neg: str) ->
     return totals.select(*groups, auc.alias("auc"))
 
 
-# Distinct scores a group may have for its running sum to run in one task.
-MAX_SCORES_IN_MEMORY = 5_000_000
-
-
-def _auc_in_memory(counts: DataFrame, groups: Sequence[str]) -> DataFrame:
-    below = Window.partitionBy(*groups).orderBy("_score").rowsBetween(Window.unboundedPreceding, -1)
-    neg_below = F.coalesce(F.sum("_neg").over(below), F.lit(0))
-    credit = F.col("_pos") * (neg_below + F.lit(0.5) * F.col("_neg"))
-    return _auc_from(counts.withColumn("_credit", credit), groups, "_pos", "_neg")
-
-
-def _auc_blocked(counts: DataFrame, groups: Sequence[str], blocks: int, accuracy: int) -> DataFrame:
-    tagged = _blocked(counts, groups, blocks, accuracy)
-    offsets = _negatives_before_block(tagged, groups).select(*groups, "_block", "_neg_before")
-    joined = lookup_join(tagged, offsets, [*groups, "_block"])
-    below = Window.partitionBy(*groups, "_block").orderBy("_score").rowsBetween(Window.unboundedPreceding, -1)
-    neg_below = F.col("_neg_before") + F.coalesce(F.sum("_neg").over(below), F.lit(0))
-    credit = F.col("_pos") * (neg_below + F.lit(0.5) * F.col("_neg"))
-    return _auc_from(joined.withColumn("_credit", credit), groups, "_pos", "_neg")
-
-
 def roc_auc(
     scored: DataFrame,
     groups: Sequence[str],
     label: str = "label",
     score: str = "score",
-    blocks: int = 256,
-    accuracy: int = 10000,
-    max_in_memory: int = MAX_SCORES_IN_MEMORY,
+    block_scores: int = 5_000_000,
 ) -> DataFrame:
     """``(*groups, auc)``: exact area under the ROC curve; NULL without both classes.
 
-    The number of distinct scores per group is measured first: groups within
-    ``max_in_memory`` take one running sum per group; larger groups the
-    blocked running sum, which spreads a group over ``blocks`` tasks.
+    Blocks hold about ``block_scores`` distinct scores in the largest group.
     """
     groups = list(groups)
     counts = _score_counts(scored, groups, label, score)
-    sizes = counts.groupBy(*groups).agg(F.count(F.lit(1)).alias("_distinct"))
-    big, n_big = materialise_small(sizes.where(F.col("_distinct") > max_in_memory).select(*groups))
-    if n_big == 0:
-        return _auc_in_memory(counts, groups)
-    small_part = lookup_join(counts, big, groups, how="left_anti", materialised=True)
-    large_part = lookup_join(counts, big, groups, how="left_semi", materialised=True)
-    return _auc_in_memory(small_part, groups).unionByName(_auc_blocked(large_part, groups, blocks, accuracy))
+    largest = counts.groupBy(*groups).count().agg(F.max("count")).first()[0] or 0
+    blocks = max(2, -(-largest // block_scores))
+    tagged = _blocked(counts, groups, blocks, max(10_000, 10 * blocks))
+    offsets = _negatives_before_block(tagged, groups).select(*groups, "_block", "_neg_before")
+    joined = lookup_join(tagged, offsets, [*groups, "_block"], match_nulls=True)
+    below = Window.partitionBy(*groups, "_block").orderBy("_score").rowsBetween(Window.unboundedPreceding, -1)
+    neg_below = F.col("_neg_before") + F.coalesce(F.sum("_neg").over(below), F.lit(0))
+    credit = F.col("_pos") * (neg_below + F.lit(0.5) * F.col("_neg"))
+    return _auc_from(joined.withColumn("_credit", credit), groups, "_pos", "_neg")
 
 
 def roc_auc_binned(
@@ -196,9 +170,7 @@ def roc_auc_binned(
     tied score, so the error is at most half the largest bin's share (about
     ``0.5 / bins``). No window ever sees more than ``bins`` rows per group.
     """
-    tagged = _blocked(
-        _score_counts(scored, groups, label, score), groups, bins, accuracy, search_tree=False, rows=scored.withColumn("_score", F.col(score))
-    )
+    tagged = _blocked(_marked(scored, groups, label, score), groups, bins, accuracy)
     per_block = _negatives_before_block(tagged, groups)
     credit = F.col("_pos_block") * (F.col("_neg_before") + F.lit(0.5) * F.col("_neg_block"))
     return _auc_from(per_block.withColumn("_credit", credit), groups, "_pos_block", "_neg_block")
@@ -220,9 +192,7 @@ def roc_curve(
     (1, 1). Windows see one row per bin, never scored rows.
     """
     groups = list(groups)
-    tagged = _blocked(
-        _score_counts(scored, groups, label, score), groups, bins, accuracy, search_tree=False, rows=scored.withColumn("_score", F.col(score))
-    )
+    tagged = _blocked(_marked(scored, groups, label, score), groups, bins, accuracy)
     per_bin = tagged.groupBy(*groups, "_block").agg(
         F.min("_score").alias("threshold"), F.sum("_pos").alias("_p"), F.sum("_neg").alias("_q")
     )
@@ -258,7 +228,7 @@ def score_calibration(
     cuts = F.array(*[F.lit(i / bins) for i in range(1, bins)])
     bounds = scored.groupBy(*groups).agg(F.percentile_approx(score, cuts, accuracy).alias("_bounds"))
     tagged = lookup_join(scored.select(*groups, label, score), bounds, groups, max_broadcast_rows=MAX_BROADCAST_SKETCH_ROWS)
-    binned = tagged.select(*groups, label, score, (rank_block(score, "_bounds", bins - 1) + 1).alias("bin"))
+    binned = tagged.select(*groups, label, score, (rank_in(score, "_bounds", bins - 1) + 1).alias("bin"))
     return binned.groupBy(*groups, "bin").agg(
         F.count(F.lit(1)).alias("n"),
         F.avg(score).alias("mean_score"),

@@ -1,8 +1,8 @@
 """Summary statistics and correlations for many features at once.
 
-Each operator is one grouped aggregate over the long form of the table
-(one row per row and feature, or per row and pair of features), however
-many features there are: partial aggregates on every map task leave one row
+Each operator but the correlation matrix is one grouped aggregate over the
+long form of the table (one row per row and feature), however many features
+there are: partial aggregates on every map task leave one row
 per feature and task before the shuffle. The number of Spark jobs and the
 size of the generated code do not grow with the number of features.
 
@@ -13,6 +13,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+from pyspark.ml.functions import array_to_vector
+from pyspark.mllib.linalg.distributed import RowMatrix
+from pyspark.mllib.util import MLUtils
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -77,42 +81,35 @@ def corr_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     complete), so one missing cell does not discard a whole row. Undefined
     correlations are NULL.
 
-    Plan: every row becomes one row per unordered pair of its values (a fixed
-    ``k(k+1)/2`` fan-out for ``k`` columns, generated and consumed inside one
-    code-generated stage), then a single ``groupBy(pair)`` with three stable
-    moment aggregates. Partial aggregation leaves one row per pair and task
-    before the shuffle, so the shuffle is independent of the row count and
-    the plan stays small however many columns there are.
+    Columns are centred first. Every row is then one vector of its values (0
+    where missing), their squares and marks of presence; each task adds up
+    the products of all pairs in one matrix, and the sums over the rows that
+    a pair has in common are entries of the total. Only that matrix, three
+    rows a column, reaches the driver.
     """
     cols = list(cols)
-    names = F.array(*[F.lit(c) for c in cols])
-    values = df.select(F.array(*[nan_to_null(F.col(c).cast("double")) for c in cols]).alias("v"))
-    first = values.select("v", F.posexplode("v").alias("i", "x"))
-    upper = F.slice("v", F.col("i") + 1, F.lit(len(cols)) - F.col("i"))
-    pairs = first.select("i", "x", F.posexplode(upper).alias("d", "y")).withColumn("j", F.col("i") + F.col("d"))
-    x_given_y = F.when(F.col("y").isNotNull(), F.col("x"))
-    y_given_x = F.when(F.col("x").isNotNull(), F.col("y"))
-    per_pair = pairs.groupBy("i", "j").agg(
-        F.covar_samp("x", "y").alias("cov"),
-        F.stddev_samp(x_given_y).alias("sx"),
-        F.stddev_samp(y_given_x).alias("sy"),
-    )
-    r = F.when(
-        F.col("i") == F.col("j"),
-        F.when(F.col("sx") > 0, F.lit(1.0)),
-    ).otherwise(_clamp_unit(F.try_divide(F.col("cov"), F.col("sx") * F.col("sy"))))
-    a = F.element_at(names, F.col("i") + 1)
-    b = F.element_at(names, F.col("j") + 1)
-    both_orders = F.when(
-        F.col("i") == F.col("j"),
-        F.array(F.struct(a.alias("feature_a"), b.alias("feature_b"), r.cast("double").alias("r"))),
-    ).otherwise(
-        F.array(
-            F.struct(a.alias("feature_a"), b.alias("feature_b"), r.cast("double").alias("r")),
-            F.struct(b.alias("feature_a"), a.alias("feature_b"), r.cast("double").alias("r")),
-        )
-    )
-    return per_pair.select(F.inline(both_orders))
+    stats = {r["feature"]: r for r in describe_numeric(df, cols).collect()}
+    vector = []
+    for c in cols:
+        s, x = stats[c], nan_to_null(F.col(c).cast("double"))
+        # A constant column must become exactly 0, which its rounded mean doesn't promise.
+        vector.append(x - F.lit(s["min"] if s["min"] == s["max"] else s["mean"]))
+    present = [F.when(v.isNotNull(), F.lit(1.0)).otherwise(F.lit(0.0)) for v in vector]
+    filled = [F.coalesce(v, F.lit(0.0)) for v in vector]
+    rows = df.select(array_to_vector(F.array(*filled, *[v * v for v in filled], *present)).alias("v"))
+    k = len(cols)
+    if not any(s["n"] for s in stats.values()):
+        total = np.zeros((3 * k, 3 * k))
+    else:
+        total = RowMatrix(MLUtils.convertVectorColumnsFromML(rows, "v"), 0, 3 * k).computeGramianMatrix().toArray()
+    n, sums, squares, products = total[2 * k :, 2 * k :], total[:k, 2 * k :], total[k : 2 * k, 2 * k :], total[:k, :k]
+    spread = n * squares - sums**2
+    # Below this share, what is left of a variance is rounding.
+    spread = np.where(spread > 1e-12 * n * squares, spread, np.nan)
+    r = np.clip((n * products - sums * sums.T) / np.sqrt(spread * spread.T), -1.0, 1.0)
+    np.fill_diagonal(r, np.where(np.isnan(np.diag(r)), np.nan, 1.0))
+    pairs = [(a, b, None if np.isnan(r[i, j]) else float(r[i, j])) for i, a in enumerate(cols) for j, b in enumerate(cols)]
+    return df.sparkSession.createDataFrame(pairs, "feature_a string, feature_b string, r double")
 
 
 def target_corr_rank(df: DataFrame, features: Sequence[str], target: str) -> DataFrame:

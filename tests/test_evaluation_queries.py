@@ -69,8 +69,8 @@ def test_blocked_auc_matches_brute_force_with_many_ties_and_one_hot_group(spark)
             score = round(rng.gauss(label, 1.0), 1)
             rows.append((g, label, score))
     df = spark.createDataFrame(rows, "g string, label double, score double")
-    got = {r.g: r.auc for r in evaluation.roc_auc(df, ["g"], blocks=16).collect()}
-    blocked = {r.g: r.auc for r in evaluation.roc_auc(df, ["g"], blocks=16, max_in_memory=20).collect()}
+    got = {r.g: r.auc for r in evaluation.roc_auc(df, ["g"]).collect()}
+    blocked = {r.g: r.auc for r in evaluation.roc_auc(df, ["g"], block_scores=4).collect()}
     binned = {r.g: r.auc for r in evaluation.roc_auc_binned(df, ["g"], bins=50).collect()}
     for g in ("hot", "small", "one_class"):
         pos = [s for gg, lab, s in rows if gg == g and lab == 1.0]
