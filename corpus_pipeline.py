@@ -36,8 +36,8 @@ def pseudonymise(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 
 def mix_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Repeat documents of scarce languages until each has its share of all words."""
-    return mixing.mixed(docs, docs.select("text", F.col("lang").alias("domain")), queries.LANGUAGE_SHARES)
+    """Repeat documents until the languages with a share have it among themselves; every document stays."""
+    return mixing.mixed(docs, docs.select("text", F.col("lang").alias("domain")), queries.LANGUAGE_SHARES, keep_all=True)
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -6,6 +6,10 @@ non-negative rate, the expected number of times it is used, such that the
 expected words of every domain match its target. The rates start at 1 and
 move by projected gradient steps; every step is one distributed aggregation
 over (words, posterior), and only one number per domain reaches the driver.
+
+Where every document must stay, no rate may fall below 1. The domains' words
+are then linear in the steps, so the smallest totals that allow it follow from
+one aggregation of the words that each two domains share.
 """
 
 from __future__ import annotations
@@ -90,7 +94,43 @@ def _rate(pull: list[float]) -> Column:
     return F.greatest(F.lit(0.0), F.lit(1.0) - sum((F.col("posterior")[k] * x for k, x in enumerate(pull)), F.lit(0.0)))
 
 
-def mixing_rates(docs: DataFrame, labelled: DataFrame, targets: dict[str, float], tolerance: float = 1e-4, rounds: int = 50, text_col: str = "text") -> DataFrame:
+def _shared_words(rows: DataFrame, n: int) -> np.ndarray:
+    """For each two of ``n`` domains, the sum over documents of words times both posteriors."""
+
+    def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((n, n))
+        for batch in batches:
+            p = batch.column("posterior").flatten().to_numpy(zero_copy_only=False).reshape(-1, n)
+            total += (p * batch.column("words").to_numpy(zero_copy_only=False)[:, None]).T @ p
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(n * n)), pa.array(total.ravel())], ["cell", "value"])
+
+    out = np.zeros(n * n)
+    for cell, value in rows.select("words", "posterior").mapInArrow(summed, "cell long, value double").groupBy("cell").sum("value").collect():
+        out[cell] = value
+    return out.reshape(n, n)
+
+
+def _pull_without_loss(shared: np.ndarray, share: np.ndarray) -> np.ndarray:
+    """Accumulated errors, none above 0, with which the domains that have a share reach it at the smallest total.
+
+    A domain whose share is already exceeded by what other domains' documents
+    bring can't reach it without losing documents; it stays as it is.
+    """
+    pull, aims = np.zeros(len(share)), np.flatnonzero(share * shared.sum(1) > 0)
+    while len(aims):
+        both = np.linalg.pinv(shared[np.ix_(aims, aims)], hermitian=True)
+        held, wanted = both @ shared[aims].sum(1), both @ (share[aims] / share[aims].sum())
+        able = wanted > 1e-9 * abs(wanted).max()
+        if able.all():
+            pull[aims] = np.minimum(held - (held / wanted).max() * wanted, 0.0)
+            break
+        aims = aims[able]
+    return pull
+
+
+def mixing_rates(
+    docs: DataFrame, labelled: DataFrame, targets: dict[str, float], tolerance: float = 1e-4, rounds: int = 50, text_col: str = "text", keep_all: bool = False
+) -> DataFrame:
     """(doc_id, words, posterior, rate, copies) for every row of ``docs``.
 
     ``targets`` holds each domain's wanted share of all words; domains
@@ -100,6 +140,10 @@ def mixing_rates(docs: DataFrame, labelled: DataFrame, targets: dict[str, float]
     the document, so that its expectation is the rate. Null and empty texts
     have no words and a rate like any other. Equal rows get equal rates and
     copies. With no labelled rows every rate is 1.
+
+    With ``keep_all`` no rate is below 1, so every document is used. Domains
+    without a target then stay as they are, the others reach their shares
+    among themselves, and the total is as much larger as that takes.
     """
     model = train_domains(labelled)
     rows = written(_memberships(docs, model, text_col), "memberships")
@@ -111,7 +155,9 @@ def mixing_rates(docs: DataFrame, labelled: DataFrame, targets: dict[str, float]
         return np.array([x or 0.0 for x in sums])
 
     pull = np.zeros(len(share))
-    if share.sum() > 0:
+    if keep_all and share.sum() > 0:
+        pull = _pull_without_loss(_shared_words(rows, len(share)), share)
+    elif share.sum() > 0:
         share = share / share.sum()
         held = totals(pull)
         want = share * max((h / s for h, s in zip(held, share, strict=True) if s), default=0.0)
@@ -127,9 +173,9 @@ def mixing_rates(docs: DataFrame, labelled: DataFrame, targets: dict[str, float]
     return rows.select(F.col("id").alias("doc_id"), "words", "posterior", rate.alias("rate"), F.floor(rate + chance).cast("int").alias("copies"), F.col("at").alias("text_hash"))
 
 
-def mixed(docs: DataFrame, labelled: DataFrame, targets: dict[str, float], text_col: str = "text") -> DataFrame:
+def mixed(docs: DataFrame, labelled: DataFrame, targets: dict[str, float], text_col: str = "text", keep_all: bool = False) -> DataFrame:
     """``docs`` with each row repeated as often as ``mixing_rates`` says; all columns stay."""
-    rates = mixing_rates(docs, labelled, targets, text_col=text_col)
+    rates = mixing_rates(docs, labelled, targets, text_col=text_col, keep_all=keep_all)
     copies = rates.groupBy(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_at")).agg(F.max("copies").alias("_copies"))
     at = F.xxhash64(F.coalesce(F.col(text_col).cast("string"), F.lit("")))
     same = F.col("doc_id").cast("long").eqNullSafe(F.col("_id")) & (at == F.col("_at"))

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 import xxhash
 
+import corpus_pipeline
 from labelscope.llm import mixing, packing, pseudonyms, quality_rules, repeated_passages, simhash, token_counts, vector_search
 from labelscope.llm.tokens import vocabulary_path
 from labelscope.sources.files import read_table
@@ -214,6 +215,23 @@ def test_mixing_reaches_its_targets(real):
     assert used.columns == real.columns and used.count() == sum(r.copies for r in rows)
 
 
+@pytest.mark.parametrize("targets", [{"en": 0.55, "de": 0.16, "fr": 0.16, "es": 0.13}, {"en": 0.5, "de": 0.3, "fr": 0.2}])
+def test_mixing_can_keep_every_document(real, targets):
+    rows = mixing.mixing_rates(real, real.selectExpr("text", "lang AS domain"), targets, keep_all=True).collect()
+    assert min(r.rate for r in rows) >= 1 and min(r.copies for r in rows) >= 1
+    names = ["de", "en", "es", "fr"]
+    before, after = (sum(np.array(r.posterior) * r.words * k(r) for r in rows) for k in (lambda r: 1, lambda r: r.rate))
+    aimed = [names.index(d) for d in targets]
+    assert np.allclose(after[aimed] / after[aimed].sum(), list(targets.values()), atol=1e-6)
+    assert all(after[k] < 1.1 * before[k] for k in range(4) if k not in aimed)
+
+
+def test_pipeline_keeps_languages_without_a_share(real, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline.queries, "LANGUAGE_SHARES", {"en": 0.6, "de": 0.2, "fr": 0.2})
+    used = corpus_pipeline.mix_languages(real.sparkSession, real, "")
+    assert used.select("doc_id").distinct().count() == real.select("doc_id").distinct().count()
+
+
 def test_mixing_keeps_odd_rows(docs, spark):
     rows = mixing.mixing_rates(docs, docs.selectExpr("text", "lang AS domain"), {"en": 1.0}).collect()
     assert len(rows) == docs.count() and all(r.copies == 1 for r in rows)
