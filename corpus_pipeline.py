@@ -23,10 +23,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each class of near copies, the one that names it."""
-    classes = simhash.near_duplicates(docs, shingle=3, max_bits=2)
-    named = classes.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("_id")).distinct()
-    return docs.join(named, F.col("doc_id").eqNullSafe(F.col("_id")), "left_semi").dropDuplicates(["doc_id"])
+    """Keep one document of each class of near copies."""
+    return simhash.without_near_copies(docs, shingle=3, max_bits=2)
 
 
 def pseudonymise(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

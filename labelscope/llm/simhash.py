@@ -53,15 +53,17 @@ def fingerprint(text: str | None, shingle: int = 3, seed: int = 42) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle: int = 3, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """(doc_id, fingerprint) for every row."""
-    rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
+    """(doc_id, text_hash, fingerprint) for every row."""
+    text = F.col(text_col).cast("string")
+    rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.xxhash64(text).alias("text_hash"), text.alias("text"))
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [fingerprint(x.as_py(), shingle) for x in batch.column("text")]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(found, pa.int64())], ["doc_id", "fingerprint"])
+            columns = [batch.column("doc_id"), batch.column("text_hash"), pa.array(found, pa.int64())]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "text_hash", "fingerprint"])
 
-    return rows.mapInArrow(hashed, "doc_id long, fingerprint long")
+    return rows.mapInArrow(hashed, "doc_id long, text_hash long, fingerprint long")
 
 
 class BKTree:
@@ -149,6 +151,17 @@ def _links(links: list[tuple[int, int]]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(ends[:, 0]), pa.array(ends[:, 1])], ["a", "b"])
 
 
+def _classes(docs: DataFrame, shingle: int, max_bits: int, id_col: str, text_col: str) -> DataFrame:
+    """(doc_id, text_hash, fingerprint, root, component_id) for every row; only ``root`` tells all classes apart."""
+    marks = written(fingerprints(docs, shingle, id_col, text_col), "fingerprints")
+    nodes = marks.groupBy(F.col("fingerprint").alias("node")).agg(F.min("doc_id").alias("first_id"))
+    roots = connected_components(near_links(nodes.select(F.col("node").alias("code")), max_bits))
+    placed = nodes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    classes = placed.groupBy("root").agg(F.min("first_id").alias("component_id"))
+    of_node = placed.join(classes, "root").select(F.col("node").alias("fingerprint"), "root", "component_id")
+    return marks.join(of_node, "fingerprint")
+
+
 def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 2, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(doc_id, fingerprint, component_id) for every row of ``docs``.
 
@@ -159,12 +172,20 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 2, id_col
     return a row. A null id never names a class unless all its ids are null.
     An empty table gives an empty result.
     """
-    marks = written(fingerprints(docs, shingle, id_col, text_col), "fingerprints")
-    nodes = marks.groupBy(F.col("fingerprint").alias("node")).agg(F.min("doc_id").alias("first_id"))
-    roots = connected_components(near_links(nodes.select(F.col("node").alias("code")), max_bits))
-    placed = nodes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    classes = placed.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    of_node = placed.join(classes, "root").select(F.col("node").alias("fingerprint"), "component_id")
-    return marks.join(of_node, "fingerprint").select(
+    return _classes(docs, shingle, max_bits, id_col, text_col).select(
         "doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id"
     )
+
+
+def without_near_copies(docs: DataFrame, shingle: int = 3, max_bits: int = 2, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """One row of each class of near copies, the one with the smallest id; null ids come last.
+
+    Ids need not be unique: unlike texts with one id, or without any, are
+    different classes and all stay.
+    """
+    rows = _classes(docs, shingle, max_bits, id_col, text_col)
+    first = rows.groupBy("root").agg(F.min(F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "text_hash")).alias("kept"))
+    kept = first.select(F.col("kept.doc_id").alias("_id"), F.col("kept.text_hash").alias("_kept"))
+    marked = docs.withColumn("_at", F.xxhash64(F.col(text_col).cast("string")))
+    same = F.col(id_col).cast("long").eqNullSafe(F.col("_id")) & (F.col("_at") == F.col("_kept"))
+    return marked.join(kept, same, "left_semi").dropDuplicates([id_col, "_at"]).drop("_at")

@@ -131,6 +131,14 @@ def test_near_duplicate_classes(table, request):
     assert found == classes([(r.doc_id, fingerprint(r.text)) for r in rows.collect()], 2)
 
 
+def test_unlike_texts_that_share_an_id_are_no_copies(spark):
+    # Made-up texts; the second row of each text is a copy.
+    texts = ["one two three four", "red green blue grey", "north east south west"]
+    rows = [(i, t) for i in (7, None) for t in texts[:2]] + [(None, texts[2])] * 2 + [(7, texts[0])]
+    kept = corpus_pipeline.drop_near_copies(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert sorted(map(tuple, kept.collect()), key=str) == [(7, texts[0]), (7, texts[1]), (None, texts[2])]
+
+
 @pytest.mark.parametrize("tile", [4, 4096])
 def test_links_in_shards_join_what_all_pairs_join(spark, tile):
     rng = np.random.default_rng(5)
