@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from functools import lru_cache
 
 import numpy as np
@@ -11,6 +12,9 @@ import numpy as np
 # How the vocabulary's tokeniser cuts a text before merging bytes.
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# ``tiktoken`` fails on runs of white space of a million characters.
+LONG_SPACE = re.compile(r"(?<!\s)\s{900000}")
+
 
 def vocabulary_path(path: str | None = None, name: str = "byte_bpe_50k.json") -> str:
     """The given file, or the named one in the folder of TOKENIZER_DIR."""
@@ -40,6 +44,16 @@ def encoder(path: str):
     return tiktoken.Encoding(os.path.basename(path), pat_str=PIECES, mergeable_ranks=ranks, special_tokens=special)
 
 
+@lru_cache(maxsize=2)
+def _patient_encoder(path: str):
+    """The same tokeniser from ``tokenizers``: slower, but without a limit on white space."""
+    from tokenizers import Tokenizer
+
+    return Tokenizer.from_file(path)
+
+
 def token_ids(text: str | None, path: str) -> np.ndarray:
     """The ids of a text; special tokens' strings inside it get their own ids. Null: none."""
+    if text and LONG_SPACE.search(text):
+        return np.array(_patient_encoder(path).encode(text, add_special_tokens=False).ids, np.uint32)
     return encoder(path).encode_to_numpy(text or "", allowed_special="all")

@@ -177,6 +177,15 @@ def test_chunked_token_ids_equal_those_of_the_whole_text():
             assert [int(k) for part in token_counts.long_token_ids(text, path, chunk, overlap) for k in part] == expected
 
 
+def test_token_ids_around_a_million_spaces():
+    from tokenizers import Tokenizer
+
+    path = vocabulary_path()
+    text = "one two" + " " * 1_000_001 + "three four"
+    found = [int(k) for part in token_counts.long_token_ids(text, path) for k in part]
+    assert found == Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids
+
+
 def test_token_counts(docs):
     from tokenizers import Tokenizer
 
