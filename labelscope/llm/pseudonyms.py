@@ -14,7 +14,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 EMAIL = r"(?<![\w.+-])[\w.+-]{1,64}+@[\w-]{1,63}+(?:\.[\w-]{1,63}+){1,8}+"
-PHONE = r"(?:\+\d{1,3}[ -]?)?\(\d{3}\)[ -]?\d{3}-\d{4}(?!\d)|\+\d{1,3}(?:[ -]\d{2,4}){2,5}(?!\d)"
+# Ten national digits with a bracketed area code, or with dashes or dots and perhaps a 1 before them.
+NATIONAL = r"\(\d{3}\)[ .-]?\d{3}[.-]\d{4}(?!\d)|(?<!\d)(?<!\d[.-])(?:1[ .-])?(?:\d{3}-\d{3}-|\d{3}\.\d{3}\.)\d{4}(?![.-]?\d)"
+COUNTRY = r"\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
+_GAP = r"(?:[ .-]?\(|\)[ .-]?|[ .-])?"
+# After +: the ten digits of country 1, then 8 to 15 digits however grouped, then shorter numbers in groups.
+INTERNATIONAL = rf"\+1{_GAP}\d{{3}}{_GAP}\d{{3}}{_GAP}\d{{4}}(?!\d)|\+\d(?:{_GAP}\d){{7,14}}(?!\d)|\+\d{{1,3}}(?:[ -]\d{{2,4}}){{2,3}}(?!\d)"
+PHONE = f"{INTERNATIONAL}|{NATIONAL}"
 DATE = r"(?<![\d-])(?:19|20)\d\d-\d\d-\d\d(?![\d-])"
 ADDRESS = r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)"
 CARD = r"(?<!\d)(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5})(?!\d)"
@@ -95,8 +101,8 @@ def _card(match: Column, key: str) -> Column:
 
 
 def _phone(match: Column, key: str) -> Column:
-    """Permutes the digits after the country code."""
-    code = F.regexp_extract(match, r"^\+\d{1,3}", 0)
+    """Permutes the digits after the country code, so a number has one pseudonym in all its forms."""
+    code = F.regexp_extract(match, rf"^(?:{COUNTRY}|1(?=[ .-]))", 0)
     rest = match.substr(F.length(code) + 1, F.length(match))
     return F.concat(code, _let(_number(_digits(rest), key, "phone"), lambda d: _refilled(rest, d)))
 
@@ -127,7 +133,7 @@ def pseudonym(match: Column, key: str) -> Column:
         F.when(match.contains("@"), F.concat(F.lit("user"), F.substring(_digest(match, key), 1, 12), F.regexp_extract(match, "@.*$", 0)))
         .when(whole(DATE), F.coalesce(_date(match, key), match))
         .when(whole(ADDRESS), F.when(octets, _address(match, key)).otherwise(match))
-        .when(match.rlike("^[+(]"), _phone(match, key))
+        .when(match.startswith("+") | whole(NATIONAL), _phone(match, key))
         .when(whole(CARD) & _luhn(_digits(match)), _card(match, key))
         .when(whole(SECRET) & match.rlike("[A-Fa-f]"), F.when(F.upper(match) == match, F.upper(secret)).otherwise(secret))
         .otherwise(match)

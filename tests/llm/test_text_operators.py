@@ -277,6 +277,20 @@ def test_pseudonyms_keep_format_and_links(spark):
     assert sum(sum(divmod(int(x) * (1 + k % 2), 10)) for k, x in enumerate(reversed(card))) % 10 == 0
 
 
+def test_phone_numbers_in_every_form(spark):
+    # All numbers here are made up for the test.
+    same = ["+14155550123", "415-555-0123", "415.555.0123", "(415) 555-0123", "+1 (415) 555-0123", "1-415-555-0123", "+1.415.555.0123", "2.(415) 555-0123"]
+    other = ["+493012345678", "+49 30 12345678", "+33 6 12 34 56 78", "+44 (0)20 7946 0958", "+49 1234 5678 9012 3456 7890", "+1 23 45"]
+    kept = ["10.415.555.0123", "2415-555-0123", "415-555-01234", "+12345 points", "978-0-306-40615-7"]
+    frame = spark.createDataFrame([(k, f"call {x}.") for k, x in enumerate(same + other + kept)], "doc_id long, text string")
+    found = [r.text[5:-1] for r in pseudonyms.pseudonymised(frame, "key").orderBy("doc_id").collect()]
+    shape = lambda t: re.sub(r"\d", "9", t)
+    assert [shape(x) for x in found] == [shape(x) for x in same + other + kept]
+    assert len({re.sub(r"\D", "", x)[-10:] for x in found[: len(same)]}) == 1
+    assert not set(found[: len(same + other)]) & set(same + other)
+    assert found[len(same + other) :] == kept
+
+
 def test_pseudonyms_never_collide(spark):
     from pyspark.sql import functions as F
 
