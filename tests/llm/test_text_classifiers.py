@@ -30,6 +30,16 @@ def test_toxicity_finds_gapped_and_padded_insults():
     assert (model.scores(pa.array(asked)) > 0.5).tolist() == [True, True, True, False, False, False]
 
 
+def test_toxicity_finds_short_and_disguised_insults():
+    # Made-up sentences around three insults, one of them short.
+    clean = [f"the {a} of {b} was here" for a in ("garden", "letter", "window", "harbour") for b in ("morning", "winter", "paper", "silver")]
+    toxic = [x.replace("was", w) for x in clean for w in ("blockhead", "idiot", "git")]
+    model = toxicity.fit_toxicity([(t, 0) for t in clean] + [(t, 1) for t in toxic])
+    asked = ["you git", "you gxixt", "you ixdxixoxt", "you bxlqozcvkwhxezaqd", "idi\u2022ot", "idi\u200bot", "i. d. i. o. t.", "i \u2022 d \u2022 i \u2022 o \u2022 t"]
+    assert (model.scores(pa.array(asked)) > 0.5).all()
+    assert (model.scores(pa.array([*clean, "the window\u00a0of\u2003paper", "\u2022", "\u2022 . -"])) < 0.5).all()
+
+
 def test_toxicity_with_one_label_is_constant():
     assert toxicity.fit_toxicity([("a", 0)]).scores(pa.array(["a", ""])).max() < 0.5
     assert len(toxicity.fit_toxicity([]).scores(pa.array(["a"]))) == 1
