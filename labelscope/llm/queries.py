@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labelscope.llm import mixing, packing, pseudonyms, quality_model, quality_rules, repeated_passages, simhash, token_counts, toxicity, vector_search
+from labelscope.llm import fill_middle, mixing, packing, pseudonyms, quality_model, quality_rules, repeated_passages, simhash, token_counts, toxicity, vector_search
 from labelscope.llm.sampling import fold
 from labelscope.llm.tokens import vocabulary_path
 from labelscope.sources.files import read_table
@@ -81,3 +81,10 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     known = read_table(spark, folder, "labels").where(fold("doc_id", 4) != 2)
     scores = quality_model.quality_scores(docs, quality_model.train_quality(docs, known))
     return scores.select("doc_id", (fold("doc_id", 4) == 2).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def fill_in_middle_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document cut and reordered for fill-in-the-middle training, with digests of it and of the text rebuilt from it."""
+    rows = fill_middle.restored(fill_middle.fill_in_middle(read_table(spark, folder, "documents")))
+    digests = [F.sha2(F.col(c), 256).alias(f"{name}_sha256") for c, name in (("output", "output"), ("text", "restored"))]
+    return rows.select("doc_id", "n", "form", "prefix_chars", "middle_chars", *digests)
