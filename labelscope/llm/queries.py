@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labelscope.llm import fill_middle, mixing, packing, pseudonyms, quality_model, quality_rules, repeated_passages, simhash, token_counts, toxicity, vector_search
+from labelscope.llm import fill_middle, mixing, packing, pieces, pseudonyms, quality_model, quality_rules, repeated_passages, simhash, token_counts, toxicity, vector_search
 from labelscope.llm.sampling import fold
 from labelscope.llm.tokens import vocabulary_path
 from labelscope.sources.files import read_table
@@ -88,3 +88,12 @@ def fill_in_middle_texts(spark: SparkSession, folder: str) -> DataFrame:
     rows = fill_middle.restored(fill_middle.fill_in_middle(read_table(spark, folder, "documents")))
     digests = [F.sha2(F.col(c), 256).alias(f"{name}_sha256") for c, name in (("output", "output"), ("text", "restored"))]
     return rows.select("doc_id", "n", "form", "prefix_chars", "middle_chars", *digests)
+
+
+def piece_ids_and_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """How many SentencePiece ids every document has, with digests of the ids and of the text they stand for."""
+    model = vocabulary_path(name="piece_bpe_32k.model")
+    rows = pieces.decoded(pieces.encoded(read_table(spark, folder, "documents"), model), model)
+    listed = F.array_join(F.col("ids").cast("array<string>"), ",")
+    digests = [F.sha2(listed, 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256")]
+    return rows.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), *digests)
