@@ -14,6 +14,7 @@ one aggregation of the words that each two domains share.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -22,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from labelscope.llm.sampling import under_limits, unused
 from labelscope.llm.words import chunks, split_words, text_bytes
 from labelscope.plans.tables import written
 
@@ -57,12 +59,15 @@ def train_domains(labelled: DataFrame, rows_per_domain: int = 500, rounds: int =
     the labelled table and must be few.
     """
     rows = labelled.select("text", F.col("domain").cast("string").alias("domain")).dropna()
-    names = sorted(r["domain"] for r in rows.select("domain").distinct().collect())
-    at = F.xxhash64("text")
-    taken = [rows.where(F.col("domain") == d).orderBy(at, "text").limit(rows_per_domain).collect() for d in names]
+    chosen = rows.where(under_limits(rows, F.xxhash64("text"), F.col("domain"), rows_per_domain)).distinct()
+    texts = defaultdict(list)
+    for r in chosen.collect():
+        texts[r["domain"]].append(r["text"])
+    names = sorted(texts)
     if not names:
         return DomainModel([], np.zeros((FEATURES + 1, 0)))
-    x = np.concatenate([_features(pa.array([r["text"] for r in t])) for t in taken])
+    taken = [sorted(texts[d]) for d in names]
+    x = np.concatenate([_features(pa.array(t)) for t in taken])
     x = np.hstack([x, np.ones((len(x), 1))])
     y = np.repeat(np.eye(len(names)), [len(t) for t in taken], axis=0)
     w = ahead = np.zeros((x.shape[1], len(names)))
@@ -138,12 +143,13 @@ def mixing_rates(
     domain must lose words, so shares are reached by repeating documents of
     scarce domains. ``copies`` is the rate rounded up or down by a hash of
     the document, so that its expectation is the rate. Null and empty texts
-    have no words and a rate like any other. Equal rows get equal rates and
-    copies. With no labelled rows every rate is 1.
+    have no words, so their rate is 1. Equal rows get equal rates and copies.
+    With no labelled rows every rate is 1.
 
     With ``keep_all`` no rate is below 1, so every document is used. Domains
     without a target then stay as they are, the others reach their shares
-    among themselves, and the total is as much larger as that takes.
+    among themselves, and the total is as much larger as that takes: a
+    scarce domain's documents are repeated as often as its share asks.
     """
     model = train_domains(labelled)
     rows = written(_memberships(docs, model, text_col), "memberships")
@@ -168,7 +174,7 @@ def mixing_rates(
                 break
             pull = pull + error / scale
             now = totals(pull)
-    rate = _rate(pull.tolist())
+    rate = F.when(F.col("words") == 0, 1.0).otherwise(_rate(pull.tolist()))
     chance = F.pmod(F.xxhash64("id", "at", F.lit("copies")), F.lit(1 << 30)) / float(1 << 30)
     return rows.select(F.col("id").alias("doc_id"), "words", "posterior", rate.alias("rate"), F.floor(rate + chance).cast("int").alias("copies"), F.col("at").alias("text_hash"))
 
@@ -176,8 +182,10 @@ def mixing_rates(
 def mixed(docs: DataFrame, labelled: DataFrame, targets: dict[str, float], text_col: str = "text", keep_all: bool = False) -> DataFrame:
     """``docs`` with each row repeated as often as ``mixing_rates`` says; all columns stay."""
     rates = mixing_rates(docs, labelled, targets, text_col=text_col, keep_all=keep_all)
-    copies = rates.groupBy(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_at")).agg(F.max("copies").alias("_copies"))
-    at = F.xxhash64(F.coalesce(F.col(text_col).cast("string"), F.lit("")))
-    same = F.col("doc_id").cast("long").eqNullSafe(F.col("_id")) & (at == F.col("_at"))
-    rows = docs.join(copies, same).where("_copies > 0")
-    return rows.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*[docs[c] for c in docs.columns])
+    names = [unused(docs.columns, name) for name in ("_id", "_at", "_copies", "_copy")]
+    number, at, times, copy = names
+    copies = rates.groupBy(F.col("doc_id").alias(number), F.col("text_hash").alias(at)).agg(F.max("copies").alias(times))
+    of_row = F.xxhash64(F.coalesce(F.col(text_col).cast("string"), F.lit("")))
+    same = F.col("doc_id").cast("long").eqNullSafe(F.col(number)) & (of_row == F.col(at))
+    rows = docs.join(copies, same).where(F.col(times) > 0)
+    return rows.withColumn(copy, F.explode(F.sequence(F.lit(1), F.col(times)))).drop(*names)

@@ -6,6 +6,8 @@ and returns one result table with production parameters.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from labelscope.llm.sampling import fold
 from labelscope.llm.tokens import vocabulary_path
 from labelscope.sources.files import read_table
 
-PSEUDONYM_KEY = "labelscope"
+PSEUDONYM_KEY = "labelscope.pseudonym.key"
 # The share of all words each language should have in a training mix.
 LANGUAGE_SHARES = {"en": 0.55, "de": 0.16, "fr": 0.16, "es": 0.13}
 
@@ -59,9 +61,19 @@ def labelled_languages(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "documents").select("text", F.col("lang").alias("domain"))
 
 
+def pseudonym_key(spark: SparkSession) -> str:
+    """The secret key of the session's ``labelscope.pseudonym.key``, or a random one kept there until the session ends.
+
+    Set it to link equal values across sessions.
+    """
+    if not spark.conf.get(PSEUDONYM_KEY, None):
+        spark.conf.set(PSEUDONYM_KEY, secrets.token_hex(32))
+    return spark.conf.get(PSEUDONYM_KEY)
+
+
 def pseudonymised_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with personal data replaced by format-preserving pseudonyms."""
-    return pseudonyms.pseudonymised(read_table(spark, folder, "documents"), PSEUDONYM_KEY)
+    return pseudonyms.pseudonymised(read_table(spark, folder, "documents"), pseudonym_key(spark))
 
 
 def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:

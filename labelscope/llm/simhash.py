@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from labelscope.llm.components import connected_components
+from labelscope.llm.sampling import unused
 from labelscope.plans.tables import written
 
 BITS = 64
@@ -185,7 +186,10 @@ def without_near_copies(docs: DataFrame, shingle: int = 3, max_bits: int = 2, id
     """
     rows = _classes(docs, shingle, max_bits, id_col, text_col)
     first = rows.groupBy("root").agg(F.min(F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "text_hash")).alias("kept"))
-    kept = first.select(F.col("kept.doc_id").alias("_id"), F.col("kept.text_hash").alias("_kept"))
-    marked = docs.withColumn("_at", F.xxhash64(F.col(text_col).cast("string")))
-    same = F.col(id_col).cast("long").eqNullSafe(F.col("_id")) & (F.col("_at") == F.col("_kept"))
-    return marked.join(kept, same, "left_semi").dropDuplicates([id_col, "_at"]).drop("_at")
+    # One set of plain keys finds the rows and removes their repeats, so texts are shuffled once.
+    last, number, at = keys = [unused(docs.columns, name) for name in ("_last", "_number", "_at")]
+    known = F.coalesce("kept.doc_id", F.lit(0))
+    kept = first.select(F.col("kept.last").alias(last), known.alias(number), F.coalesce("kept.text_hash", F.lit(0)).alias(at))
+    of_row = F.col(id_col).cast("long")
+    marked = docs.withColumns({last: of_row.isNull(), number: F.coalesce(of_row, F.lit(0)), at: F.xxhash64(F.col(text_col).cast("string"))})
+    return marked.join(kept, keys, "left_semi").dropDuplicates(keys).drop(*keys)
