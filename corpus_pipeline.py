@@ -10,16 +10,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labelscope.llm import mixing, packing, pseudonyms, queries, simhash, toxicity
+from labelscope.llm.sampling import unused
 from labelscope.llm.tokens import vocabulary_path
 from labelscope.plans.tables import written
 from labelscope.sources.files import read_table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep documents whose toxicity score is under 0.5. The model learns from the folder's labelled documents."""
+    """Keep documents whose toxicity score is under 0.5. The model learns from the folder's labelled documents.
+
+    Null and empty texts hold nothing toxic and stay.
+    """
     model = toxicity.train_toxicity(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
-    scores = toxicity.with_scores(docs, model, "_toxicity")
-    return scores.where("_toxicity < 0.5").drop("_toxicity")
+    score = unused(docs.columns, "_toxicity")
+    return toxicity.with_scores(docs, model, score).where(F.col(score) < 0.5).drop(score)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -28,8 +32,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 
 def pseudonymise(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Replace personal data in the texts and keep every document."""
-    named = pseudonyms.pseudonymised(docs, queries.PSEUDONYM_KEY)
+    """Replace personal data in the texts and keep every document; null texts stay null."""
+    named = pseudonyms.pseudonymised(docs, queries.pseudonym_key(spark))
     return named.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
@@ -39,7 +43,7 @@ def mix_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Put the documents into sequences of at most 2,048 tokens."""
+    """Put the documents into sequences of at most 2,048 tokens; null and empty texts are one end token."""
     return packing.packed(docs, vocabulary_path())
 
 
