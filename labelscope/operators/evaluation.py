@@ -316,3 +316,29 @@ def sensitivity_threshold(
         share(flagged, "_pos").alias("sensitivity"),
         share(~flagged, "_neg").alias("specificity"),
     )
+
+
+def paired_outcomes(scored: DataFrame, within: Sequence[str], key: str, name: str = "algorithm", critical: float = 3.841) -> DataFrame:
+    """``(*within, algorithm_a, algorithm_b, n_rows, n_only_a, n_only_b, statistic, is_different)``:
+    McNemar's test of every two models on the rows that both have scored.
+
+    Each row's outcomes are first gathered into one list, as long as there
+    are models, and the pairs are taken from it, so the score table is never
+    joined to itself. Only rows that one model alone got right count in the
+    statistic, ``(a - b)^2 / (a + b)`` without continuity correction; it is
+    NULL where there are none. ``critical`` is the 5 % level of one degree of
+    freedom.
+    """
+    right = F.coalesce(F.col("prediction") == F.col("label"), F.lit(False))
+    outcomes = scored.groupBy(*within, key).agg(F.sort_array(F.collect_list(F.struct(F.col(name).alias("name"), right.alias("right")))).alias("_all"))
+    pairs = F.flatten(
+        F.transform("_all", lambda a: F.transform(F.filter("_all", lambda b: b["name"] > a["name"]), lambda b: F.struct(a.alias("a"), b.alias("b"))))
+    )
+    found = outcomes.select(*within, F.explode(pairs).alias("_pair"))
+    only = lambda x, y: F.count_if(F.col(f"_pair.{x}.right") & ~F.col(f"_pair.{y}.right"))
+    counts = found.groupBy(*within, F.col("_pair.a.name").alias(f"{name}_a"), F.col("_pair.b.name").alias(f"{name}_b")).agg(
+        F.count("*").alias("n_rows"), only("a", "b").alias("n_only_a"), only("b", "a").alias("n_only_b")
+    )
+    apart, both = F.col("n_only_a") - F.col("n_only_b"), F.col("n_only_a") + F.col("n_only_b")
+    statistic = F.try_divide((apart * apart).cast("double"), both.cast("double"))
+    return counts.withColumn("statistic", statistic).withColumn("is_different", F.coalesce(F.col("statistic") > critical, F.lit(False)))

@@ -11,9 +11,10 @@ NaN is treated as missing throughout (see ``nan_to_null``).
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml.functions import array_to_vector
 from pyspark.mllib.linalg.distributed import RowMatrix
 from pyspark.mllib.util import MLUtils
@@ -177,3 +178,49 @@ def group_shift(df: DataFrame, group: str, features: Sequence[str]) -> DataFrame
     usable = (n >= 2) & (rest_n >= 2)
     shift = F.when(usable, F.try_divide(m - rest_mean, pooled))
     return j.select(group, "feature", "n", "mean", rest_n.cast("bigint").alias("rest_n"), rest_mean.alias("rest_mean"), shift.alias("shift"))
+
+
+def grouped_products(df: DataFrame, group: str, values: str, k: int) -> dict[object, np.ndarray]:
+    """For each group the sums of all products of two of its ``k`` values, with a 1 put after them.
+
+    The last row thus holds the sums of the values, and its last entry the
+    number of rows. Sums of several groups can be added. Each task adds up
+    one matrix per group; groups must be few.
+    """
+
+    def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total: dict[object, np.ndarray] = {}
+        for batch in batches:
+            names, at = np.unique(batch.column("group").to_numpy(zero_copy_only=False).astype(str), return_inverse=True)
+            x = batch.column("x").flatten().to_numpy(zero_copy_only=False).reshape(-1, k)
+            x = np.hstack([x, np.ones((len(x), 1))])
+            for n, name in enumerate(names):
+                part = x[at == n]
+                total[name] = total.get(name, 0.0) + part.T @ part
+        cells = [pa.array([m.ravel() for m in total.values()], pa.list_(pa.float64()))]
+        yield pa.RecordBatch.from_arrays([pa.array(list(total), pa.string()), *cells], ["group", "cells"])
+
+    keys = {str(r[0]): r[0] for r in df.select(group).distinct().collect()}
+    sums = df.select(F.col(group).cast("string").alias("group"), F.col(values).alias("x")).mapInArrow(summed, "group string, cells array<double>")
+    out = {key: np.zeros((k + 1) ** 2) for key in keys.values()}
+    for r in sums.select("group", F.posexplode("cells")).groupBy("group", "pos").agg(F.sum("col").alias("value")).collect():
+        out[keys[r["group"]]][r["pos"]] = r["value"]
+    return {key: cells.reshape(k + 1, k + 1) for key, cells in out.items()}
+
+
+def principal_weights(products: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """The means of the values behind ``grouped_products``, and what a deviation from them weighs in each of the top ``k`` components.
+
+    The values are scaled to a sample standard deviation of 1 first; a
+    constant one weighs nothing. Each component's largest loading is positive.
+    """
+    n = products[-1, -1]
+    mean = products[-1, :-1] / n
+    covariance = (products[:-1, :-1] - n * np.outer(mean, mean)) / (n - 1)
+    variance = np.diag(covariance)
+    # Below this share of the squares, what is left of a variance is rounding.
+    spread = np.where(variance > 1e-12 * np.diag(products)[:-1] / n, np.sqrt(np.maximum(variance, 0.0)), np.inf)
+    _, vectors = np.linalg.eigh(covariance / np.outer(spread, spread))
+    top = vectors[:, ::-1][:, :k]
+    top = top * np.where(top[abs(top).argmax(0), range(k)] < 0, -1.0, 1.0)
+    return mean, top / spread[:, None]

@@ -17,6 +17,7 @@ QUERIES = {
     "evaluate_model": jobs.evaluate_model,
     "compare_models": jobs.compare_models,
     "best_model": jobs.best_model,
+    "paired_model_test": jobs.paired_model_test,
 }
 
 
