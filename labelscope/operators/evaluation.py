@@ -15,25 +15,26 @@ precision ``sum (s/N) tp/p``. A ratio with a zero denominator counts as 0.
 The AUC is the probability that a random positive outscores a random
 negative, ties counting one half (Hanley and McNeil 1982). It needs, for
 each positive, the number of negatives scored below it: a running sum over
-the sorted scores of a group. A single window over a whole group would put
-that group in one task, so the running sum is blocked: scores are first
-collapsed to distinct values with their positive and negative counts, each
-group's distinct scores are cut into order-preserving blocks at approximate
-quantiles, blocks get their offsets from a small per-block table, and the
-exact running sum only runs inside a block. The number of blocks grows with
-the largest group, so a group holding a third of all rows is spread over many
-tasks.
+the sorted scores of a group. Scores are first collapsed to distinct values
+with their positive and negative counts. These are sorted range by range, so
+that a group holding a third of all rows is spread over many tasks. Each range
+adds up its own running sum, and the ranges' totals, one row each, supply what
+lies below.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructType
 
 from labelscope.functions.columns import rank_in
 from labelscope.operators.joins import MAX_BROADCAST_SKETCH_ROWS, lookup_join
+from labelscope.plans.tables import written
 
 METRICS = ("f1", "accuracy", "recall", "precision", "auc")
 
@@ -132,28 +133,53 @@ def _auc_from(contrib: DataFrame, groups: Sequence[str], pos: str, neg: str) ->
     return totals.select(*groups, auc.alias("auc"))
 
 
-def roc_auc(
-    scored: DataFrame,
-    groups: Sequence[str],
-    label: str = "label",
-    score: str = "score",
-    block_scores: int = 5_000_000,
-) -> DataFrame:
-    """``(*groups, auc)``: exact area under the ROC curve; NULL without both classes.
+def _range_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each model in a range of sorted scores: its lowest score, positives, negatives, and credit among these.
 
-    Blocks hold about ``block_scores`` distinct scores in the largest group.
+    A model that goes on in the next batch is held back until it ends.
     """
+    held = None
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        tag, pos, neg = (batch.column(c).to_numpy() for c in ("_tag", "_pos", "_neg"))
+        first = np.flatnonzero(np.append(True, tag[1:] != tag[:-1]))
+        size = np.diff(np.append(first, len(tag)))
+        goes_on = held is not None and held.column("_tag")[0].as_py() == tag[0]
+        before = np.cumsum(neg) - neg
+        below = before - np.repeat(before[first], size)
+        sums = np.stack([np.add.reduceat(x, first) for x in (pos, neg, pos * (below + 0.5 * neg))]).astype(float)
+        if goes_on:
+            p, q, credit = (held.column(c)[0].as_py() for c in ("_p", "_q", "_credit"))
+            sums[:, 0] += p, q, credit + q * sums[0, 0]
+        rows = batch.select([c for c in batch.schema.names if c not in ("_pos", "_neg")]).take(pa.array(first))
+        if goes_on:
+            rows = pa.Table.from_batches([held.select(rows.schema.names), rows.slice(1)]).combine_chunks().to_batches()[0]
+        for name, values in zip(("_p", "_q", "_credit"), sums, strict=True):
+            rows = rows.append_column(name, pa.array(values))
+        if held is not None and not goes_on:
+            yield held
+        held = rows.slice(len(first) - 1)
+        yield rows.slice(0, len(first) - 1)
+    if held is not None:
+        yield held
+
+
+def roc_auc(scored: DataFrame, groups: Sequence[str], label: str = "label", score: str = "score") -> DataFrame:
+    """``(*groups, auc)``: exact area under the ROC curve; NULL without both classes."""
     groups = list(groups)
     counts = _score_counts(scored, groups, label, score)
-    largest = counts.groupBy(*groups).count().agg(F.max("count")).first()[0] or 0
-    blocks = max(2, -(-largest // block_scores))
-    tagged = _blocked(counts, groups, blocks, max(10_000, 10 * blocks))
-    offsets = _negatives_before_block(tagged, groups).select(*groups, "_block", "_neg_before")
-    joined = lookup_join(tagged, offsets, [*groups, "_block"], match_nulls=True)
-    below = Window.partitionBy(*groups, "_block").orderBy("_score").rowsBetween(Window.unboundedPreceding, -1)
-    neg_below = F.col("_neg_before") + F.coalesce(F.sum("_neg").over(below), F.lit(0))
-    credit = F.col("_pos") * (neg_below + F.lit(0.5) * F.col("_neg"))
-    return _auc_from(joined.withColumn("_credit", credit), groups, "_pos", "_neg")
+    tagged = counts.select(*groups, F.xxhash64(*groups).alias("_tag"), "_score", "_pos", "_neg")
+    order = ["_tag", *groups, "_score"]
+    ranged = tagged.repartitionByRange(*order).sortWithinPartitions(*order)
+    shape = StructType([f for f in tagged.schema if f.name not in ("_pos", "_neg")])
+    for name in ("_p", "_q", "_credit"):
+        shape = shape.add(name, DoubleType())
+    sums = ranged.mapInArrow(_range_sums, shape)
+    # One row for each model in each range: few, however many scores there are.
+    lower = Window.partitionBy(*groups).orderBy("_score").rowsBetween(Window.unboundedPreceding, -1)
+    credit = F.col("_credit") + F.col("_p") * F.coalesce(F.sum("_q").over(lower), F.lit(0.0))
+    return _auc_from(sums.withColumn("_credit", credit), groups, "_p", "_q")
 
 
 def roc_auc_binned(
@@ -303,12 +329,17 @@ def sensitivity_threshold(
     counts = scored.groupBy(*groups, F.col(score).alias("_score")).agg(
         F.count("*").alias("_n"), F.count_if(F.col(label) == 1.0).alias("_pos"), F.count_if(F.col(label) == 0.0).alias("_neg")
     )
-    positives = counts.where("_pos > 0")
-    from_top = Window.partitionBy(*groups).orderBy(F.col("_score").desc())
-    caught = F.sum("_pos").over(from_top.rowsBetween(Window.unboundedPreceding, 0))
-    enough = 100 * F.col("_caught") >= percent * F.col("_all")
-    limits = positives.withColumns({"_caught": caught, "_all": F.sum("_pos").over(Window.partitionBy(*groups))})
-    limits = limits.where(enough).groupBy(*groups).agg(F.max("_score").alias("threshold"))
+    # Sorted range by range; the ranges' totals tell in which one the limit lies, and only its scores are added up.
+    ranged = counts.where("_pos > 0").repartitionByRange(*groups, "_score").withColumn("_range", F.spark_partition_id())
+    positives = written(ranged.select(*groups, "_range", "_score", "_pos"), "ranged-scores")
+    sums = positives.groupBy(*groups, "_range").agg(F.sum("_pos").alias("_held"))
+    higher = Window.partitionBy(*groups).orderBy(F.col("_range").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    sums = sums.withColumns({"_above": F.coalesce(F.sum("_held").over(higher), F.lit(0)), "_all": F.sum("_held").over(Window.partitionBy(*groups))})
+    enough = lambda caught: 100 * caught >= percent * F.col("_all")
+    reached = sums.where(~enough(F.col("_above")) & enough(F.col("_above") + F.col("_held"))).drop("_held")
+    from_top = Window.partitionBy(*groups).orderBy(F.col("_score").desc()).rowsBetween(Window.unboundedPreceding, 0)
+    limits = lookup_join(positives, reached, [*groups, "_range"]).withColumn("_caught", F.col("_above") + F.sum("_pos").over(from_top))
+    limits = limits.where(enough(F.col("_caught"))).groupBy(*groups).agg(F.max("_score").alias("threshold"))
     flagged = F.col("_score") >= F.col("threshold")
     share = lambda c, of: F.try_divide(F.sum(F.when(c, F.col(of)).otherwise(0)), F.sum(of))
     return counts.join(limits, groups).groupBy(*groups, "threshold").agg(

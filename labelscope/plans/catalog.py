@@ -10,7 +10,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from labelscope.plans import cleaning, evaluation, intake, modelling, profile
+from labelscope.plans import cleaning, evaluation, intake, modelling, profile, registry, studies
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -61,6 +61,11 @@ def jobs() -> dict[str, Job]:
         "score_holdout": modelling.score_holdout,
         "model_comparison": modelling.model_comparison,
         "score_unlabelled_records": modelling.score_unlabelled_records,
+        # Studies of the classifier
+        "monthly_retraining_backtest": studies.monthly_retraining_backtest,
+        "component_count_study": studies.component_count_study,
+        "unseen_region_evaluation": studies.unseen_region_evaluation,
+        "measurement_importance": studies.measurement_importance,
         # Evaluation of stored scores
         "compare_models": evaluation.compare_models,
         "best_model": evaluation.best_model,
@@ -68,10 +73,12 @@ def jobs() -> dict[str, Job]:
         "roc_curve": evaluation.roc_curve,
         "score_calibration": evaluation.score_calibration,
         "screening_threshold": evaluation.screening_threshold,
+        "paired_model_test": evaluation.paired_model_test,
         "impossible_measurements": cleaning.impossible_measurements,
         "curated_training_table": cleaning.curated_training_table,
         "confusion_counts": evaluation.confusion_counts,
         # Intake
+        "upsert_patient_records": registry.upsert_patient_records,
         "intake_quality_report": intake.intake_quality_report,
         "intake_rejected_lines": intake.intake_rejected_lines,
         "intake_csv_to_parquet": intake.intake_csv_to_parquet,

@@ -34,8 +34,8 @@ from labelscope.operators.features import (
     standardize,
     train_test_split,
 )
-from labelscope.plans.tables import clean_measurements, features_of, finish, labelled, measurements
-from labelscope.session import checkpoint_root, lasting_root
+from labelscope.plans.tables import clean_measurements, features_of, finish, labelled, measurements, written
+from labelscope.session import lasting_root
 
 ROWS_PER_TRAINING_PARTITION = 1_000_000
 
@@ -239,28 +239,22 @@ class ModelStore:
     def ensure_all(self, rows: DataFrame, algorithms=None, parallelism: int = 6) -> None:
         """Tune, refit, save and score every missing algorithm.
 
-        The prepared training rows are checkpointed once (cutting the
-        cleaning and projection lineage) and cached for the many passes the
-        fits make. The algorithms are tuned concurrently: their fits are
+        The prepared training rows are written once (cutting the cleaning
+        and projection lineage) and cached for the many passes the fits make. The algorithms are tuned concurrently: their fits are
         many small Spark jobs, and overlapping them keeps every core busy.
         """
         from concurrent.futures import ThreadPoolExecutor
 
-        from pyspark.ml.functions import vector_to_array
-
         names = [n for n in (algorithms or list(models.ALGORITHMS)) if not self._done(n)]
         if not names:
             return
         prepared = self._prepared(rows)
-        checkpoint_root(self.spark)
         train = prepared.where(F.col("split") == "train")
         # Size partitions to the data: every fit makes many passes, and each
         # pass costs one task per partition, so small training sets should not
         # be spread thin while large ones keep about a million rows per task.
-        # Forests sample rows by their place, so places are fixed: by key, then value.
         parts = max(1, -(-train.count() // ROWS_PER_TRAINING_PARTITION))
-        ordered = train.repartition(parts, schema.KEY).sortWithinPartitions(schema.KEY, "label", vector_to_array("features"))
-        train = ordered.checkpoint(eager=True).cache()
+        train = written(placed_by_value(train, parts), "training-rows").cache()
         try:
             with ThreadPoolExecutor(max_workers=len(names)) as pool:
                 list(pool.map(lambda n: self._tune_and_save(prepared, train, n, parallelism), names))
@@ -275,6 +269,18 @@ class ModelStore:
         return out
 
 
+def placed_by_value(train: DataFrame, parts: int) -> DataFrame:
+    """Training rows in a place that only their values decide.
+
+    Forests sample rows by their place, so they repeat exactly. The whole row
+    is hashed, so a patient with many records is spread over all parts.
+    """
+    from pyspark.ml.functions import vector_to_array
+
+    values = [schema.KEY, "label", vector_to_array("features")]
+    return train.repartition(parts, *values).sortWithinPartitions(*values)
+
+
 def trained_store(spark: SparkSession, folder: str, algorithms=None) -> ModelStore:
     """The model store of a data folder with the given algorithms (default all) trained."""
     store = ModelStore.for_data(spark, folder)

@@ -1,5 +1,8 @@
 """Evaluation queries over held-out scores against their reference SQL, plus small known cases."""
 
+from contextlib import contextmanager
+
+import numpy as np
 import pytest
 from oracle import assert_matches
 
@@ -59,6 +62,33 @@ def test_metrics_agree_with_spark_evaluators(spark):
     assert ev.evaluate(df) == pytest.approx(m.auc)
 
 
+@contextmanager
+def spread(spark):
+    """Many small ranges and batches, as large tables have."""
+    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "20", "spark.sql.execution.arrow.maxRecordsPerBatch": "3"}
+    before = {k: spark.conf.get(k) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        yield
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+
+
+@pytest.mark.parametrize("percent", [1, 50, 95, 100])
+def test_screening_limit_of_models_spread_over_ranges(spark, percent):
+    rng = np.random.default_rng(percent)
+    rows = [(g, float(rng.random() < 0.4), float(np.round(rng.normal(), 2))) for g, n in (("hot", 3000), ("small", 30)) for _ in range(n)]
+    df = spark.createDataFrame(rows, "g string, label double, score double")
+    with spread(spark):
+        found = {r.g: r for r in evaluation.sensitivity_threshold(df, ["g"], percent).collect()}
+    for g in ("hot", "small"):
+        ill = sorted((s for m, label, s in rows if m == g and label), reverse=True)
+        limit = ill[-(-len(ill) * percent // 100) - 1]
+        assert found[g].threshold == limit and found[g].n_flagged == sum(m == g and s >= limit for m, _, s in rows)
+
+
 def test_blocked_auc_matches_brute_force_with_many_ties_and_one_hot_group(spark):
     import random
 
@@ -71,7 +101,8 @@ def test_blocked_auc_matches_brute_force_with_many_ties_and_one_hot_group(spark)
             rows.append((g, label, score))
     df = spark.createDataFrame(rows, "g string, label double, score double")
     got = {r.g: r.auc for r in evaluation.roc_auc(df, ["g"]).collect()}
-    blocked = {r.g: r.auc for r in evaluation.roc_auc(df, ["g"], block_scores=4).collect()}
+    with spread(spark):
+        blocked = {r.g: r.auc for r in evaluation.roc_auc(df, ["g"]).collect()}
     binned = {r.g: r.auc for r in evaluation.roc_auc_binned(df, ["g"], bins=50).collect()}
     for g in ("hot", "small", "one_class"):
         pos = [s for gg, lab, s in rows if gg == g and lab == 1.0]

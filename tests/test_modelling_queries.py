@@ -6,6 +6,7 @@ from oracle import assert_matches
 
 from labelscope.plans import modelling
 from labelscope.plans.reference_sql import reference_sql
+from labelscope.session import fresh_folder
 
 QUERIES = {
     "train_test_split": modelling.train_test_split_query,
@@ -119,5 +120,17 @@ def test_decision_tree_tuning_laws(spark, mid_dir):
     best = max(rows, key=lambda r: (r.mean_f1, -r.candidate))
     assert best.is_best
     assert all(0 <= r.mean_f1 <= 1 for r in rows)
-    # Repeats exactly under the same seed.
-    assert modelling.tune_decision_tree(spark, mid_dir).collect() == rows
+    # A store of its own, trained on the same rows in other partitions, repeats exactly.
+    store = modelling.ModelStore(spark, fresh_folder(spark, "second-store"))
+    store.ensure_all(modelling.complete_labelled(spark, mid_dir).repartition(5), ["DecisionTree"])
+    assert modelling.finish(store.tuning("DecisionTree").orderBy("candidate")).collect() == rows
+
+
+def test_training_rows_of_one_patient_are_spread_and_keep_their_place(spark):
+    from pyspark.ml.functions import array_to_vector
+    from pyspark.sql import functions as F
+
+    rows = spark.range(3000).select(F.when(F.col("id") < 1000, 7).otherwise(F.col("id")).alias("id"), (F.col("id") % 2).cast("double").alias("label"), array_to_vector(F.array(F.col("id") * 1.0)).alias("features"))
+    places = [modelling.placed_by_value(rows.repartition(n), 4).rdd.glom().collect() for n in (2, 9)]
+    assert places[0] == places[1]
+    assert all(150 < sum(r.id == 7 for r in part) < 350 for part in places[0])
