@@ -2,16 +2,18 @@
 
 A huge text is encoded in overlapping chunks. Two neighbouring encodings are
 spliced where both have a token boundary that is proven stable: the tokeniser
-starts a new piece at any space before a printable character whatever stands
-around it, so tokens on either side can't change. If the overlap holds no
-such place, it is widened, up to the whole text. Memory is bounded by the
-chunk, and the count equals that of the text encoded at once.
+starts a new piece at any space before a letter, or at a letter after wide
+punctuation, whatever stands around it, so tokens on either side can't change.
+If the overlap holds no such place, it is widened, up to the whole text.
+Memory is bounded by the chunk and the longest stretch without such a place,
+and the count equals that of the text encoded at once.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache
+from unicodedata import category
 
 import numpy as np
 import pyarrow as pa
@@ -46,11 +48,20 @@ def _character(raw: bytes, at: int) -> int:
 
 
 def _stable(raw: bytes, at: int) -> bool:
-    """Whether every encoding begins a token here: a space before a printable ASCII character.
+    """Whether every encoding begins a token here, whatever stands around.
 
-    ``<`` may open a special token, which changes how spaces before it group.
+    That is so for a space before a letter or a printable ASCII character,
+    and for a letter after punctuation outside ASCII. ``<`` may open a special
+    token, which changes how spaces before it group; ASCII punctuation may
+    belong to one, or to a contraction.
     """
-    return raw[at] == 0x20 and at + 1 < len(raw) and 0x21 <= raw[at + 1] <= 0x7E and raw[at + 1] != 0x3C
+    if raw[at] == 0x20:
+        after = raw[at + 1 : at + 5].decode(errors="ignore")[:1]
+        return after.isalpha() or "!" <= after <= "~" and after != "<"
+    if at == 0 or raw[at] & 0xC0 == 0x80:
+        return False
+    before = raw[_character(raw, at - 1) : at].decode()
+    return before > "\x7f" and category(before)[0] == "P" and raw[at : at + 4].decode(errors="ignore")[:1].isalpha()
 
 
 def long_token_ids(text: str, path: str, chunk: int = CHUNK, overlap: int = OVERLAP) -> Iterator[np.ndarray]:

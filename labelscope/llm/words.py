@@ -91,8 +91,8 @@ def word_hashes(words: Words) -> np.ndarray:
         return np.zeros(0, np.uint64)
     first = np.cumsum(length) - length
     place = np.arange(int(length.sum())) - np.repeat(first, length)
-    value = _BYTE_VALUE[words.data[place + np.repeat(words.start, length)]]
-    value *= _powers(_STEP, int(length.max()))[place]
+    # Each byte is mixed with its place before adding: plain powers of a base would cancel out between some long words.
+    value = _mixed(_BYTE_VALUE[words.data[place + np.repeat(words.start, length)]] + place.astype(np.uint64) * _STEP)
     return _mixed(np.add.reduceat(value, first))
 
 

@@ -332,3 +332,25 @@ def test_empty_tables(spark):
     assert not simhash.near_duplicates(none).count()
 
 
+
+
+def test_long_words_that_powers_of_a_base_confuse_differ():
+    import pyarrow as pa
+
+    from labelscope.llm.words import split_words, word_hashes
+
+    # The Thue-Morse word and its mirror image have equal polynomial hashes modulo 2^64.
+    one = "".join("ab"[k.bit_count() % 2] for k in range(4096))
+    words = [w[:n] for n in (1024, 2048, 4096) for w in (one, one.translate({97: 98, 98: 97}))]
+    assert len(set(word_hashes(split_words(pa.array([" ".join(words)]))).tolist())) == 6
+
+
+@pytest.mark.parametrize("unit", ["我们今天去公园，然后回家。", "Сегодня мы идём в парк. ", "a 'sé ，'s<|endoftext|>。<|endoftext|>b "])
+def test_long_wide_texts_are_encoded_about_once(unit, monkeypatch):
+    rng = np.random.default_rng(8)
+    text = "".join(unit[: int(n)] for n in rng.integers(1, len(unit) + 1, 60_000))
+    seen, encode = [], token_counts.token_ids
+    monkeypatch.setattr(token_counts, "token_ids", lambda part, path: seen.append(len(part)) or encode(part, path))
+    parts = list(token_counts.long_token_ids(text, vocabulary_path(), chunk=50_000))
+    assert np.concatenate(parts).tolist() == encode(text, vocabulary_path()).tolist()
+    assert sum(seen) < 1.5 * len(text)
