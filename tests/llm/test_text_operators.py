@@ -4,6 +4,7 @@ import hashlib
 import re
 import zlib
 from collections import Counter, defaultdict
+from datetime import datetime
 
 import numpy as np
 import pytest
@@ -291,6 +292,24 @@ def test_phone_numbers_in_every_form(spark):
     assert found[len(same + other) :] == kept
 
 
+def test_numbers_with_checks_and_dates_in_every_notation(spark):
+    # All values here are made up for the test, or published examples.
+    replaced = ["123-45-6789", "DE89370400440532013000", "DE89 3704 0044 0532 0130 00", "GB82WEST12345698765432", "NO9386011117947", "2001:db8::8a2e:370:7334", "fe80:0:0:0:1:2:3:4"]
+    dates = ["1987-02-28", "28/02/1987", "02/28/1987", "28.02.1987", "Feb 28, 1987", "February 28, 1987", "28 Feb 1987", "28 February 1987"]
+    kept = ["000-45-6789", "DE89370400440532013001", "face::add", "12:34:56", "31/02/1987", "1.28.02.1987", "ABCD 1234 5678", "99/99/1999"]
+    frame = spark.createDataFrame([(k, f"on {x}, then") for k, x in enumerate(replaced + dates + kept)], "doc_id long, text string")
+    found = [r.text[3:-6] for r in pseudonyms.pseudonymised(frame, "key").orderBy("doc_id").collect()]
+    shape = lambda t: re.sub(r"[0-9a-f]", "9", t)
+    assert [shape(x) for x in found[: len(replaced)]] == [shape(x) for x in replaced]
+    assert not set(found) & set(replaced + dates) and found[len(replaced + dates) :] == kept
+    for x in found[1:5]:
+        x = x.replace(" ", "")
+        assert int("".join(str(int(c, 36)) for c in x[4:] + x[:4])) % 97 == 1
+    assert found[1] == found[2].replace(" ", "")
+    forms = ["%Y-%m-%d", "%d/%m/%Y", "%m/%d/%Y", "%d.%m.%Y", "%b %d, %Y", "%B %d, %Y", "%d %b %Y", "%d %B %Y"]
+    assert len({datetime.strptime(x, form) for x, form in zip(found[len(replaced) :], forms)}) == 1
+
+
 def test_pseudonyms_never_collide(spark):
     from pyspark.sql import functions as F
 
