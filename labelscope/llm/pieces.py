@@ -24,6 +24,8 @@ from labelscope.llm.words import chunks, text_bytes
 
 SPACE = "▁"
 NEVER = np.iinfo(np.int32).max
+# Merging takes some 50 bytes of memory for each byte of text.
+BATCH_BYTES = 1_000_000
 
 
 class Vocabulary:
@@ -103,7 +105,7 @@ class Vocabulary:
         key = left.astype(np.int64) * self.count + right
         at = np.searchsorted(self.pair, key)
         known = (self.pair[np.minimum(at, len(self.pair) - 1)] == key) & (left >= 0) & (right >= 0)
-        return np.where(known, at, len(self.pair))
+        return np.where(known, at, len(self.pair)).astype(np.int32)
 
 
 @lru_cache(maxsize=2)
@@ -120,11 +122,11 @@ def _gather(start: np.ndarray, size: np.ndarray) -> np.ndarray:
 
 def _merge(symbol: np.ndarray, word: np.ndarray, held: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
     """Merge until no pair remains; returns the surviving symbols and the place each one began at."""
-    place = np.arange(len(symbol))
+    place = np.arange(len(symbol), dtype=np.int32)
     done: list[tuple[np.ndarray, np.ndarray]] = []
 
     def pairs(left: np.ndarray, right: np.ndarray, joined: np.ndarray) -> np.ndarray:
-        return np.where(joined, held.find(left, right), len(held.pair))
+        return np.where(joined, held.find(left, right), np.int32(len(held.pair)))
 
     inside = np.append(word[1:] == word[:-1], False)
     pair = pairs(symbol, np.append(symbol[1:], -1), inside)
@@ -195,7 +197,7 @@ def _encode_words(words: pa.Array, held: Vocabulary) -> tuple[np.ndarray, np.nda
     of_word = np.searchsorted(limits, first_byte, "right") - 1
     kind = held.kind[points]
     apart = np.append(True, (of_word[1:] != of_word[:-1]) | ~held.meets[kind[:-1], kind[1:]])[: len(points)]
-    symbol, place = _merge(held.of_character[points], np.cumsum(apart), held)
+    symbol, place = _merge(held.of_character[points], np.cumsum(apart, dtype=np.int32), held)
 
     # A character without a piece becomes the pieces of its bytes.
     unknown = symbol < 0
@@ -282,7 +284,7 @@ def encoded(docs: DataFrame, model: str, id_col: str = "doc_id", text_col: str =
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("string").alias("text"))
 
     def encode_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in chunks(batches):
+        for part in chunks(batches, limit=BATCH_BYTES):
             ids, limits = encode(part.column("text"), model)
             lists = pa.ListArray.from_arrays(pa.array(limits, pa.int32()), pa.array(ids, pa.int32()))
             yield pa.RecordBatch.from_arrays([part.column("doc_id"), lists], ["doc_id", "ids"])
@@ -297,11 +299,15 @@ def decoded(rows: DataFrame, model: str, ids_col: str = "ids", into: str = "text
     columns = [c for c in rows.columns if c != into]
 
     def decode_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            lists = batch.column(ids_col)
-            size = pc.list_value_length(lists).fill_null(0).to_numpy()
-            text = decode(lists.flatten().to_numpy(), np.concatenate([[0], np.cumsum(size)]), model)
-            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in columns), text.cast(pa.string())], [*columns, into])
+        for whole in batches:
+            for first in range(0, whole.num_rows, 1000):
+                yield decoded_part(whole.slice(first, 1000))
+
+    def decoded_part(batch: pa.RecordBatch) -> pa.RecordBatch:
+        lists = batch.column(ids_col)
+        size = pc.list_value_length(lists).fill_null(0).to_numpy()
+        text = decode(lists.flatten().to_numpy(), np.concatenate([[0], np.cumsum(size)]), model)
+        return pa.RecordBatch.from_arrays([*(batch.column(c) for c in columns), text.cast(pa.string())], [*columns, into])
 
     kept = rows.select(*columns)
     return kept.mapInArrow(decode_rows, StructType([*kept.schema.fields]).add(into, StringType()))
