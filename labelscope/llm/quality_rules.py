@@ -14,12 +14,14 @@ from time import perf_counter
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from labelscope.llm.sampling import under_limits
 from labelscope.plans.tables import written
 
 SPACE = "[\\x20\\x09-\\x0D]"
 SPACES = " \t\n\x0b\x0c\r"
 SYMBOLS = "#*$%&|<>"
 RUN = 8
+MOST_COPIES = 2048
 
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -81,17 +83,42 @@ def rules() -> dict[str, Column]:
     }
 
 
-def rule_order(sample: DataFrame, tests: dict[str, Column]) -> list[str]:
-    """The rules by rejections per second on a measured sample, the best first."""
-    sample.agg(*[F.count_if(t) for t in tests.values()]).first()
-    value = {}
-    for name, test in tests.items():
+def seconds_per_pass(sample: DataFrame, test: Column) -> float:
+    """What one pass of a rule over the sample takes, without the job around it.
+
+    The sample is judged once and then several times over in one job. What
+    the second takes longer is the rule's alone: starting a job, planning it
+    and reading the rows cost both the same. The copies grow until the rule
+    outweighs all that.
+    """
+
+    def timed(copies: int) -> float:
+        rows = sample.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.lit(copies))))
         began = perf_counter()
-        rejected = sample.agg(F.count_if(test)).first()[0]
-        value[name] = rejected / (perf_counter() - began)
+        rows.agg(F.count_if(test)).first()
+        return perf_counter() - began
+
+    timed(1)  # compiles the rule
+    once, copies = timed(1), 4
+    while (took := timed(copies)) < 2 * once and copies < MOST_COPIES:
+        copies *= 8
+    return max(took - once, 1e-6) / (copies - 1)
+
+
+def rule_order(sample: DataFrame, tests: dict[str, Column]) -> list[str]:
+    """The rules by rejections per second on the sample, the best first; those that reject nothing come last."""
+    rejected = sample.agg(*[F.count_if(t).alias(name) for name, t in tests.items()]).first().asDict()
+    value = {name: n and n / seconds_per_pass(sample, tests[name]) for name, n in rejected.items()}
     return sorted(tests, key=lambda name: -value[name])
 
 
+def drawn(docs: DataFrame, rows: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """(id, text) of about ``rows`` documents, chosen by a hash of their ids; of each id one row."""
+    at = F.xxhash64(F.col(id_col).cast("string"))
+    chosen = docs.where(under_limits(docs, at, F.lit(0), rows))
+    return chosen.groupBy(id_col).agg(F.first(text_col).alias(text_col))
+
+
 def filtered(docs: DataFrame, sample_rows: int = 1000, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, base_failed, kept) for every row.
 
@@ -100,10 +127,7 @@ def filtered(docs: DataFrame, sample_rows: int = 1000, id_col: str = "doc_id", t
     texts have no words and fail. Repeated rows each return a row.
     """
     tests = rules()
-    at = F.xxhash64(F.col(id_col).cast("string"), F.col(text_col).cast("string"))
-    # Written before it is measured: only then does each task send its own first rows, not its whole texts.
-    drawn = written(docs.select(id_col, text_col).orderBy(at).limit(sample_rows), "rule-sample")
-    sample = written(measured(drawn, id_col, text_col), "rule-sample")
+    sample = written(measured(drawn(docs, sample_rows, id_col, text_col), id_col, text_col), "rule-sample")
     cascade = F.lit(True)
     for name in reversed(rule_order(sample, tests)):
         cascade = F.when(tests[name], F.lit(False)).otherwise(cascade)

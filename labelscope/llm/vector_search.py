@@ -17,6 +17,9 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from labelscope.llm.sampling import under_limits
+from labelscope.plans.tables import written
+
 SUBSTRING = 8
 SHARD_ROWS = 20_000
 QUERY_ROWS = 2_000
@@ -92,12 +95,13 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, sample_rows: in
     fewer than ``k`` vectors within the radius is compared whole, so every
     query returns ``k`` rows if there are that many candidates.
     """
-    index, asked = _usable(vectors, id_col, vector_col), _usable(queries, id_col, vector_col)
+    index, asked = written(_usable(vectors, id_col, vector_col), "vectors"), _usable(queries, id_col, vector_col)
     sizes = index.groupBy(F.size("v").alias("n")).count().orderBy(F.desc("count"), "n").first()
     if sizes is None:
         return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     index, asked = (x.where(F.size("v") == sizes["n"]) for x in (index, asked))
-    rows = index.orderBy(F.xxhash64("id"), "id").limit(sample_rows).collect()
+    at = F.xxhash64("id")
+    rows = index.where(under_limits(index, at, F.lit(0), sample_rows)).orderBy(at, "id").collect()
     codes = vectors.sparkSession.sparkContext.broadcast(learn_codes(np.array([r["v"] for r in rows]), k))
     shards = max(12, -(-index.count() // SHARD_ROWS))
     blocks = max(1, -(-asked.count() // QUERY_ROWS))

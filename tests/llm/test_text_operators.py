@@ -9,6 +9,7 @@ from datetime import datetime
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from labelscope.llm import mixing, packing, pseudonyms, quality_rules, repeated_passages, simhash, token_counts, vector_search
@@ -373,3 +374,20 @@ def test_long_wide_texts_are_encoded_about_once(unit, monkeypatch):
     parts = list(token_counts.long_token_ids(text, vocabulary_path(), chunk=50_000))
     assert np.concatenate(parts).tolist() == encode(text, vocabulary_path()).tolist()
     assert sum(seen) < 1.5 * len(text)
+
+
+def test_rules_are_ordered_by_rejections_per_cost(spark):
+    # Made-up texts: both rules reject the same ones, but one of them sorts every word to do so.
+    texts = [(i, " ".join(f"w{(i * 7 + k) % 997}" for k in range(2000)) + "!" * (i % 2)) for i in range(200)]
+    sample = quality_rules.written(quality_rules.measured(spark.createDataFrame(texts, "doc_id long, text string")), "sample")
+    cheap = F.endswith(F.col("text"), F.lit("!"))
+    dear = (F.length(F.array_join(F.array_sort(F.transform("words", lambda w: F.sha2(w, 256))), "")) > 0) & cheap
+    tests = {"never": F.col("n_words") < 0, "dear": dear, "cheap": cheap}
+    assert quality_rules.rule_order(sample, tests) == ["cheap", "dear", "never"]
+
+
+def test_rule_samples_are_bounded_however_often_an_id_repeats(spark):
+    ids = [None] * 500 + [7] * 500 + list(range(1000, 3000))
+    docs = spark.createDataFrame([(i, "text") for i in ids], "doc_id long, text string")
+    found = [r.doc_id for r in quality_rules.drawn(docs, 100).collect()]
+    assert len(found) == len(set(found)) and 80 <= len(found) <= 101
