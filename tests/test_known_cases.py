@@ -87,6 +87,18 @@ def test_swarm_slots_alternate_and_cap(spark):
     assert middle == sorted([0] + [s for k in range(1, 25) for s in (k, -k)] + [25])
 
 
+def test_crowded_bins_leave_few_rows_to_sort(spark):
+    from pyspark.sql import functions as F
+
+    from labelscope.operators.distributions import _needed_in_bins
+
+    # Made-up bins: of 4,096 rows half have length 12, a quarter 11, and so on; bin 2 has only three rows.
+    crowded = spark.range(4096).select(F.lit("x").alias("feature"), F.lit(1).alias("bin"), F.length(F.bin("id")).alias("_length"))
+    sparse = spark.createDataFrame([("x", 2, 12)] * 3, "feature string, bin int, _length int")
+    left = {r.bin: r["count"] for r in _needed_in_bins(crowded.union(sparse), 50).groupBy("bin").count().collect()}
+    assert left == {1: 64, 2: 3}
+
+
 def test_target_ranking_puts_a_constant_feature_last(spark):
     from labelscope.operators.stats import target_corr_rank
 
