@@ -1,14 +1,17 @@
 """A stored table with one row per key, kept current by deliveries.
 
-Rows are split into buckets by a hash of their key. A delivery reads and
-rewrites only the buckets that its keys fall in; all others stay as files
-that earlier deliveries wrote. What the table holds is stated by a log with
-one small entry per delivery: the folder of every bucket. An entry appears
+Rows are split into buckets by a hash of their key. A delivery adds a part to
+each bucket that its keys fall in, and reading picks the newest row among a
+bucket's parts. Whenever ``FAN`` parts of a bucket have come through equally
+many such steps, they are put together as one, so a row is rewritten a few
+times (the logarithm of the number of deliveries), not at every delivery. What
+the table holds is stated by a log with one small entry per delivery: the
+folders of every bucket, with how often they were put together. An entry appears
 under its final name in one step, after all its files are written. A stop
 half-way therefore leaves the table as it was, and a delivery that the log
 names already is not merged again.
 
-    <root>/log/000007                       which folder holds which bucket
+    <root>/log/000007                       which folders hold which bucket
     <root>/data/<delivery>-<id>/bucket=12   rows of one bucket
     <root>/rejected/<delivery>-<id>         delivered rows without a key
 """
@@ -25,6 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 BUCKET = "_bucket"
+FAN = 32
 
 
 @dataclass
@@ -33,7 +37,7 @@ class Version:
 
     number: int = 0
     deliveries: list[str] = field(default_factory=list)
-    buckets: dict[str, str] = field(default_factory=dict)
+    buckets: dict[str, list[tuple[str, int]]] = field(default_factory=dict)
     rejected: list[str] = field(default_factory=list)
     schema: dict | None = None
     count: int = 0
@@ -68,7 +72,10 @@ class KeyedStore:
         if not names:
             return Version()
         text = self.spark.read.text(f"{self.root}/log/{names[-1]}", wholetext=True).first()[0]
-        return Version(**json.loads(text))
+        version = Version(**json.loads(text))
+        # A log written when every bucket was one folder names just that.
+        version.buckets = {b: [(x, 0)] if isinstance(x, str) else [tuple(p) for p in x] for b, x in version.buckets.items()}
+        return version
 
     def _commit(self, version: Version) -> None:
         files, draft = self._files(), self._path("log", f"draft-{uuid.uuid4().hex}")
@@ -87,12 +94,13 @@ class KeyedStore:
     def _chosen(self, rows: DataFrame) -> DataFrame:
         """One row per key; map tasks choose among their own rows first, so a frequent key never travels whole."""
         columns = [c for c in rows.columns if c != BUCKET]
-        ranked = F.struct(*[F.col(c).alias(f"_{k}") for k, c in enumerate(self.newest)], *columns)
-        return rows.groupBy(BUCKET, self.key).agg(F.max(ranked).alias("_row")).select(BUCKET, *[f"_row.{c}" for c in columns])
+        ranked = F.struct(*self.newest, *[c for c in columns if c not in (self.key, *self.newest)])
+        chosen = rows.groupBy(BUCKET, self.key).agg(F.max(ranked).alias("_row"))
+        return chosen.select(BUCKET, *[self.key if c == self.key else f"_row.{c}" for c in columns])
 
-    def _stored(self, version: Version, buckets: Sequence[str]) -> DataFrame:
+    def _stored(self, version: Version, parts: Sequence[tuple[str, str]]) -> DataFrame:
         schema = StructType.fromJson(version.schema)
-        paths = [f"{self.root}/data/{version.buckets[b]}/bucket={b}" for b in buckets if b in version.buckets]
+        paths = [f"{self.root}/data/{folder}/bucket={b}" for folder, b in parts]
         return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
 
     def read(self) -> DataFrame:
@@ -100,7 +108,11 @@ class KeyedStore:
         version = self.version()
         if version.schema is None:
             raise ValueError(f"nothing has been delivered to {self.root}")
-        return self._stored(version, list(version.buckets))
+        stored = self._stored(version, [(folder, b) for b, parts in version.buckets.items() for folder, _ in parts])
+        if all(len(parts) == 1 for parts in version.buckets.values()):
+            return stored
+        self.count = version.count
+        return self._chosen(self._placed(stored)).drop(BUCKET)
 
     def rejected(self) -> DataFrame:
         """All delivered rows without a key."""
@@ -121,19 +133,24 @@ class KeyedStore:
         schema = version.schema or json.loads(rows.schema.json())
         log = [*version.deliveries, delivery], dict(version.buckets), [*version.rejected, folder]
         version = Version(version.number + 1, *log, schema, self.count)
-        replaced = [(version.buckets[b], b) for b in touched if b in version.buckets]
+        replaced = []
+        for b in touched:
+            parts, level = list(version.buckets.get(b, [])), 0
+            while len(parts) >= FAN - 1 and all(x == level for _, x in parts[1 - FAN :]):
+                replaced += [(name, b) for name, _ in parts[1 - FAN :]]
+                parts, level = parts[: 1 - FAN], level + 1
+            version.buckets[b] = [*parts, (folder, level)]
         if touched:
-            both = self._chosen(new).unionByName(self._placed(self._stored(version, touched)))
+            both = self._chosen(new).unionByName(self._placed(self._stored(version, replaced)))
             merged = self._chosen(both.repartition(BUCKET)).withColumnRenamed(BUCKET, "bucket")
             merged.write.partitionBy("bucket").parquet(f"{self.root}/data/{folder}")
-            version.buckets |= dict.fromkeys(touched, folder)
         self._commit(version)
         self._made |= {(folder, b) for b in touched}
         self._drop([x for x in replaced if x in self._made])
         return True
 
     def _drop(self, replaced: list[tuple[str, str]]) -> None:
-        """Delete buckets that this object wrote and has since replaced."""
+        """Delete parts of buckets that this object wrote and has since put together."""
         for folder, bucket in replaced:
             self._files().delete(self._path("data", folder, f"bucket={bucket}"), True)
             self._made.discard((folder, bucket))

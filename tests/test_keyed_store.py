@@ -8,6 +8,7 @@ from oracle import assert_matches
 from labelscope.plans import registry
 from labelscope.plans.reference_sql import reference_sql
 from labelscope.session import fresh_folder
+from labelscope.sources import keyed_store
 from labelscope.sources.keyed_store import KeyedStore
 
 SCHEMA = "id long, value double, name string, day int"
@@ -73,3 +74,16 @@ def test_a_stop_before_the_log_entry_changes_nothing(spark, store, monkeypatch):
 def test_empty_deliveries(spark, store):
     assert store.merge("none", spark.createDataFrame([], SCHEMA))
     assert store.read().count() == 0
+
+
+def test_rows_are_not_rewritten_by_every_delivery(spark, store, monkeypatch):
+    monkeypatch.setattr(keyed_store, "FAN", 4)
+    written = []
+    for day in range(1, 18):
+        rows = spark.range(day * 10, day * 10 + 20).selectExpr("id", f"{day}D AS value", "'a' AS name", f"{day} AS day")
+        store.merge(f"{day:02d}", rows)
+        folders = {p[0] for parts in store.version().buckets.values() for p in parts if p[0].startswith(f"{day:02d}-")}
+        written.append(sum(spark.read.parquet(f"{store.root}/data/{f}").count() for f in folders))
+    assert sum(written) < 17 * 20 * 2  # rewriting whole buckets would take about 1,700 rows
+    assert max(len(parts) for parts in store.version().buckets.values()) <= 6
+    assert {r.id: r.value for r in store.read().collect()} == {i: float(min(i // 10, 17)) for i in range(10, 190)}
