@@ -134,3 +134,15 @@ def test_training_rows_of_one_patient_are_spread_and_keep_their_place(spark):
     places = [modelling.placed_by_value(rows.repartition(n), 4).rdd.glom().collect() for n in (2, 9)]
     assert places[0] == places[1]
     assert all(150 < sum(r.id == 7 for r in part) < 350 for part in places[0])
+
+
+def test_preparation_depends_on_means_and_covariances_alone(spark):
+    from pyspark.sql import functions as F
+
+    from labelscope.operators.features import same_moments
+
+    rows = spark.range(500).select((F.sin("id") + 1e6).alias("a"), (F.cos("id") * 3 + F.sin("id")).alias("b"), F.lit(0.1).alias("c"))
+    small = same_moments(rows, ["a", "b", "c"])
+    assert small.count() == 6
+    wanted = [F.avg("a"), F.avg("b"), F.var_samp("a"), F.var_samp("b"), F.covar_samp("a", "b"), F.var_samp("c")]
+    assert tuple(small.agg(*wanted).first()) == pytest.approx(tuple(rows.agg(*wanted).first()), rel=1e-8, abs=1e-12)
