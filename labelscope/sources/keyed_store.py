@@ -12,7 +12,8 @@ half-way therefore leaves the table as it was, and a delivery that the log
 names already is not merged again.
 
     <root>/log/000007                       which folders hold which bucket
-    <root>/data/<delivery>-<id>/bucket=12   rows of one bucket
+    <root>/data/<delivery>-<id>/bucket=12   delivered rows of one bucket
+    <root>/data/<delivery>-<id>-together    parts put together after that delivery
     <root>/rejected/<delivery>-<id>         delivered rows without a key
 """
 
@@ -129,26 +130,31 @@ class KeyedStore:
         folder = f"{delivery}-{uuid.uuid4().hex[:12]}"
         rows.where(F.col(self.key).isNull()).write.parquet(f"{self.root}/rejected/{folder}")
         new = self._placed(rows.where(F.col(self.key).isNotNull()))
-        touched = sorted(str(r[0]) for r in new.select(BUCKET).distinct().collect())
+        touched = self._write(self._chosen(new).repartition(BUCKET), folder)
         schema = version.schema or json.loads(rows.schema.json())
         log = [*version.deliveries, delivery], dict(version.buckets), [*version.rejected, folder]
         version = Version(version.number + 1, *log, schema, self.count)
-        replaced = []
+        together, replaced = f"{folder}-together", []
         for b in touched:
-            parts, level = list(version.buckets.get(b, [])), 0
-            while len(parts) >= FAN - 1 and all(x == level for _, x in parts[1 - FAN :]):
-                replaced += [(name, b) for name, _ in parts[1 - FAN :]]
-                parts, level = parts[: 1 - FAN], level + 1
-            version.buckets[b] = [*parts, (folder, level)]
-        if touched:
-            both = self._chosen(new).unionByName(self._placed(self._stored(version, replaced)))
-            merged = self._chosen(both.repartition(BUCKET)).withColumnRenamed(BUCKET, "bucket")
-            merged.write.partitionBy("bucket").parquet(f"{self.root}/data/{folder}")
+            parts, level = [*version.buckets.get(b, []), (folder, 0)], 0
+            while len(parts) >= FAN and all(x == level for _, x in parts[-FAN:]):
+                replaced += [(name, b) for name, _ in parts[-FAN:] if name != together]
+                parts, level = [*parts[:-FAN], (together, level + 1)], level + 1
+            version.buckets[b] = parts
+        if replaced:
+            stored = self._placed(self._stored(version, replaced))
+            self._write(self._chosen(stored.repartition(BUCKET)), together)
         self._commit(version)
-        self._made |= {(folder, b) for b in touched}
+        self._made |= {(folder, b) for b in touched} | {(together, b) for _, b in replaced}
         self._drop([x for x in replaced if x in self._made])
         return True
 
+    def _write(self, rows: DataFrame, folder: str) -> list[str]:
+        """Write rows as parts of their buckets, and say which buckets got one."""
+        rows.withColumnRenamed(BUCKET, "bucket").write.partitionBy("bucket").parquet(f"{self.root}/data/{folder}")
+        names = [x.getPath().getName() for x in self._files().listStatus(self._path("data", folder))]
+        return sorted(x.removeprefix("bucket=") for x in names if x.startswith("bucket="))
+
     def _drop(self, replaced: list[tuple[str, str]]) -> None:
         """Delete parts of buckets that this object wrote and has since put together."""
         for folder, bucket in replaced:

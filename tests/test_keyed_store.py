@@ -31,7 +31,9 @@ def test_registry_equals_one_choice_over_all_rows(spark, data_root, tables):
     assert_matches(registry.upsert_patient_records(spark, folder), reference_sql("upsert_patient_records"), folder)
 
 
-def test_late_repeated_and_tied_rows(spark, store):
+@pytest.mark.parametrize("fan", [2, 32])
+def test_late_repeated_and_tied_rows(spark, store, monkeypatch, fan):
+    monkeypatch.setattr(keyed_store, "FAN", fan)
     nan = float("nan")
     first = [(1, 1.0, "a", 5), (2, 2.0, "b", 5), (None, 9.0, "lost", 5), (3, 1.0, None, None), (4, nan, "a", 1)]
     later = [(1, 0.0, "late", 4), (2, 3.0, "a", 5), (3, None, "z", None), (4, 1e300, "z", 1), (5, 1.0, "é", 2), (5, 1.0, "z", 2)]
@@ -54,6 +56,19 @@ def test_a_delivery_rewrites_only_its_own_buckets(spark, store):
     assert store.read().count() == 100 and store.read().where("id = 7").first().value == 2.0
 
 
+def test_a_delivery_is_read_once_for_its_rejects_and_once_for_the_table(spark, store):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(row):
+        reads.add(1)
+        return row
+
+    rows = [(None, 0.0, "lost", 1), *[(k, 1.0, "a", 1) for k in range(9)]]
+    store.merge("one", spark.createDataFrame(spark.sparkContext.parallelize(rows, 2).map(counted), SCHEMA))
+    assert reads.value == 2 * len(rows)
+    assert store.read().count() == 9 and store.rejected().count() == 1
+
+
 def test_a_stop_before_the_log_entry_changes_nothing(spark, store, monkeypatch):
     store.merge("one", spark.createDataFrame([(1, 1.0, "a", 1)], SCHEMA))
 
